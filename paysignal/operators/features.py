@@ -30,17 +30,30 @@ def with_surface_features(df: DataFrame, text_col: str = "tx_description", compa
     return df.withColumns(surface_features(F.col(text_col), compat=compat))
 
 
+TEXT_FEATURE_COLUMNS = SURFACE_FEATURES + ["neg", "compound"] + TOXICITY_CLASSES + EMOTIONS
+
+
+def score_texts(texts: DataFrame, scorers: TextScorers, text_col: str = "tx_description", compat: bool = False) -> DataFrame:
+    """All text-derived features of each row of ``texts`` (one row per text in, one out)."""
+    out = with_surface_features(texts, text_col, compat=compat)
+    out = scorers.sentiment.expand(out, text_col)
+    return scorers.terms.expand(out, text_col, keep_label=True)
+
+
 def transaction_features(clean: DataFrame, scorers: TextScorers, compat: bool = False) -> DataFrame:
     """Surface, sentiment, toxicity and emotion features for every clean payment.
 
-    Identical texts get identical features because every feature is a pure
-    function of the description.
+    Every feature is a pure function of the description, and descriptions
+    repeat heavily, so each distinct text is scored once and the scores are
+    joined back on the text. The distinct texts are found with map-side
+    combining; at run time AQE broadcasts the scored texts when their measured
+    size is small and otherwise shuffle-joins, splitting hot texts.
     """
+    texts = clean.select("tx_description").distinct()
+    scored = score_texts(texts, scorers, compat=compat).select("tx_description", *TEXT_FEATURE_COLUMNS)
     base = clean.select("txn_id", "sender_id", "receiver_id", "tx_date", "year_month", "amount", "tx_description")
-    out = with_surface_features(base, compat=compat)
-    out = scorers.sentiment.expand(out, "tx_description")
-    out = scorers.terms.expand(out, "tx_description", keep_label=False)
-    return out.withColumn("num_trans", F.lit(1)).select(*TRANSACTION_FEATURE_COLUMNS)
+    joined = base.join(scored, "tx_description", "inner")
+    return joined.withColumn("num_trans", F.lit(1)).select(*TRANSACTION_FEATURE_COLUMNS)
 
 
 def distinct_descriptions(raw: DataFrame, count_col: str | None = None) -> DataFrame:

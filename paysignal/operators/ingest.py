@@ -8,7 +8,7 @@ date cannot be placed on a relationship-month and goes to the quarantine.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysignal.functions.amounts import parse_amount
@@ -33,11 +33,13 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per ``txn_id``: the row with the latest ``loaded_at``.
 
     Rows sharing ``txn_id`` and ``loaded_at`` are identical copies, so which of
-    them survives does not matter. This is one shuffle on ``txn_id``; the key
-    is a payment id, so no partition is hot.
+    them survives does not matter. This is one hash aggregation on ``txn_id``
+    with map-side combining (exact repeats collapse before the shuffle); the
+    key is a payment id, so no partition is hot.
     """
-    w = Window.partitionBy("txn_id").orderBy(F.col("loaded_at").desc())
-    return raw.withColumn("_version", F.row_number().over(w)).filter("_version = 1").drop("_version")
+    cols = [c for c in raw.columns if c != "txn_id"]
+    latest = F.max_by(F.struct(*cols), F.col("loaded_at"))
+    return raw.groupBy("txn_id").agg(latest.alias("_v")).select("txn_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
 def is_placeable() -> F.Column:
