@@ -283,3 +283,16 @@ def toxicity_escalation(percentiles: DataFrame, score_ym: int) -> DataFrame:
     return wide.filter((F.col("t2") < F.col("t1")) & (F.col("t1") < F.col("t0"))).withColumn(
         "rise", F.col("t0") - F.col("t2")
     )
+
+
+def late_arrivals(clean: DataFrame) -> DataFrame:
+    """Payments loaded after their month ended, per payment month and whole days late.
+
+    A month ends at midnight starting the next month; days late are whole days
+    from then to ``loaded_at``, rounded down.
+    """
+    month_end = F.add_months(F.trunc(F.col("tx_date"), "month"), 1).cast("timestamp_ntz")
+    late = clean.filter(F.col("loaded_at") > month_end)
+    return late.groupBy(
+        "year_month", F.timestamp_diff("DAY", month_end, F.col("loaded_at")).cast("int").alias("days_late")
+    ).agg(F.count(F.lit(1)).alias("payments"))

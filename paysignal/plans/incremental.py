@@ -1,18 +1,25 @@
 """Incremental maintenance of the stored clean-payment and edge-month tables.
 
 Late payments and corrections keep arriving after their month has closed.
-Instead of rebuilding everything, a merge run takes the payments loaded since
-the previous run, upserts them into the clean table by ``txn_id`` and
-recomputes only the relationship-months they touch (both where a payment now
-lands and where its superseded version used to be).
+Instead of rebuilding everything, a merge takes a batch of newly loaded feed
+rows, upserts them into the clean table by ``txn_id`` and recomputes only the
+relationship-months they touch (both where a payment now lands and where its
+superseded version used to be). The same merge serves the repeated batch job
+(payments loaded since the last run) and the streaming jobs (one micro-batch
+at a time).
+
+Ordering: a version only replaces a stored one with an earlier ``loaded_at``,
+so a batch carrying an older version than the store has changes nothing for
+that payment. Current versions that cannot be placed live in a quarantine
+table, so a newer unusable version still removes the older clean one.
 
 Restart safety:
-* the set of affected relationship-months of a run is written to a journal
-  before any stored table changes, so a restarted run recomputes the same set
-  even after the clean table already moved on;
-* every table change is a dynamic partition overwrite of rows computed from a
-  checkpoint, so repeating a step gives the same files' contents;
-* a run is recorded in an append-only run log only after all its steps
+* the set of affected relationship-months of a batch is written to a journal
+  keyed by the batch before any stored table changes, so a restarted batch
+  recomputes the same set even after the clean table already moved on;
+* every table change is an overwrite of rows computed from a checkpoint, so
+  repeating a step gives the same contents;
+* the batch job records a run in an append-only log only after all steps
   succeed; the next run starts after the last recorded load time.
 """
 
@@ -28,25 +35,38 @@ from paysignal.operators import ingest as I
 from paysignal.operators.features import transaction_features
 from paysignal.operators.scorers import TextScorers
 from paysignal.plans.pipeline import read_clean, read_edge_months, write_edge_months
-from paysignal.schema import EDGE_FEATURES, PAIR_MONTH
+from paysignal.schema import EDGE_FEATURES, PAIR_MONTH, RAW_PAYMENTS
 from paysignal.session import work_root
 from paysignal.sources.sinks import overwrite_partitions, table_exists, write_table
 
 RUN_LOG_SCHEMA = "run_from timestamp_ntz, run_until timestamp_ntz, payments bigint"
 
 
+@dataclass
+class MergeResult:
+    """What a merged batch changed: feed rows read, payments replaced, months touched."""
+
+    rows: int
+    payments: int
+    months: list[int]
+
+
 @dataclass
 class EdgeMonthStore:
-    """Stored clean payments and edge months kept current by repeated merge runs."""
+    """Stored clean payments, quarantine and edge months, kept current by merges."""
 
     spark: SparkSession
     root: str
-    scorers: TextScorers
+    scorers: TextScorers | None = None
 
     @property
     def clean_path(self) -> str:
         return f"{self.root}/clean"
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
     @property
     def edges_path(self) -> str:
         return f"{self.root}/edge_months"
@@ -55,59 +75,79 @@ class EdgeMonthStore:
     def runs_path(self) -> str:
         return f"{self.root}/runs"
 
-    def journal_path(self, start, until) -> str:
-        tag = f"{start or 'start'}_{until}".replace(" ", "T").replace(":", "-")
-        return f"{self.root}/journal/{tag}"
-
-    def last_merged(self):
-        if not table_exists(self.spark, self.runs_path):
-            return None
-        row = self.spark.read.parquet(self.runs_path).agg(F.max("run_until").alias("u")).first()
-        return row["u"] if row else None
+    def journal_path(self, key: str) -> str:
+        safe = "".join(ch if ch.isalnum() or ch in "-_" else "-" for ch in key)
+        return f"{self.root}/journal/{safe}"
 
     def clean(self) -> DataFrame:
         return read_clean(self.spark, self.clean_path)
 
+    def quarantine(self) -> DataFrame:
+        cols = [f.name for f in RAW_PAYMENTS.fields] + ["reason"]
+        return self.spark.read.parquet(self.quarantine_path).select(*cols)
+
     def edge_months(self) -> DataFrame:
         return read_edge_months(self.spark, self.edges_path)
 
-    def merge(self, payments: DataFrame, until=None) -> int:
-        """Merge payments loaded after the last run and up to ``until`` (default: all loaded).
+    # ------------------------------------------------------------ merging
 
-        Returns the number of feed rows merged.
+    def merge_batch(self, batch_raw: DataFrame, key: str, edges: bool = True) -> MergeResult:
+        """Merge one batch of feed rows; ``key`` names the batch for its journal.
+
+        Returns what changed. With ``edges=False`` only the clean and quarantine
+        tables are maintained.
         """
         spark = self.spark
         work_root(spark)
-        start = self.last_merged()
-        if until is None:
-            until = payments.agg(F.max("loaded_at")).first()[0]
-        if until is None or (start is not None and until <= start):
-            return 0
-        window = F.col("loaded_at") <= F.lit(until)
-        if start is not None:
-            window = window & (F.col("loaded_at") > F.lit(start))
-        batch_raw = payments.filter(window)
-        batch = I.latest_versions(batch_raw).checkpoint(eager=True)
+        batch = I.latest_versions(batch_raw.select(*[f.name for f in RAW_PAYMENTS.fields])).checkpoint(eager=True)
         n_rows = batch_raw.count()
         if n_rows == 0:
-            self._log_run(start, until, 0)
-            return 0
-        ids = batch.select("txn_id")
-        new_clean = I.clean_rows(batch)
-        have_store = table_exists(spark, self.clean_path)
+            return MergeResult(0, 0, [])
+        have_clean = table_exists(spark, self.clean_path)
+        have_quarantine = table_exists(spark, self.quarantine_path)
+
+        # Stored versions of the batch's payments, clean or quarantined.
+        stored_parts = []
+        if have_clean:
+            stored_parts.append(
+                self.clean().join(batch.select("txn_id"), "txn_id", "left_semi").select("txn_id", "loaded_at", "year_month")
+            )
+        if have_quarantine:
+            stored_parts.append(
+                self.quarantine()
+                .join(batch.select("txn_id"), "txn_id", "left_semi")
+                .select("txn_id", "loaded_at", F.lit(None).cast("int").alias("year_month"))
+            )
+        if stored_parts:
+            stored = stored_parts[0]
+            for p in stored_parts[1:]:
+                stored = stored.unionByName(p)
+            stored = stored.groupBy("txn_id").agg(
+                F.max("loaded_at").alias("_stored_at"), F.max("year_month").alias("_stored_month")
+            )
+            newer = batch.join(stored, "txn_id", "left").filter(
+                F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
+            )
+        else:
+            newer = batch.withColumn("_stored_at", F.lit(None).cast("timestamp_ntz")).withColumn(
+                "_stored_month", F.lit(None).cast("int")
+            )
+        newer = newer.checkpoint(eager=True)
+        ids = newer.select("txn_id")
+        new_clean = I.clean_rows(newer.drop("_stored_at", "_stored_month"))
 
-        journal = self.journal_path(start, until)
+        journal = self.journal_path(key)
         if not table_exists(spark, journal):
             touched = new_clean.select(*PAIR_MONTH)
-            if have_store:
+            if have_clean:
                 old = self.clean().join(ids, "txn_id", "left_semi").select(*PAIR_MONTH)
                 touched = touched.unionByName(old)
-            write_table(touched.distinct(), journal)
+            write_table(touched.distinct().coalesce(1), journal)
         affected = spark.read.parquet(journal).select(*PAIR_MONTH)
-        months = [r["year_month"] for r in affected.select("year_month").distinct().collect()]
+        months = sorted(r["year_month"] for r in affected.select("year_month").distinct().collect())
 
-        # Upsert clean payments: drop every stored version of the batch's ids, add the batch's clean rows.
-        if have_store:
+        # Clean payments: drop every stored version of the replaced ids, add the new clean rows.
+        if have_clean:
             kept = self.clean().filter(F.col("year_month").isin(months)).join(ids, "txn_id", "left_anti")
             updated = kept.unionByName(new_clean.select(*I.CLEAN_COLUMNS))
         else:
@@ -115,25 +155,56 @@ class EdgeMonthStore:
         updated = updated.checkpoint(eager=True)
         overwrite_partitions(updated, self.clean_path, ["year_month"])
 
-        # Recompute the affected relationship-months from the updated clean table.
+        # Quarantine: current unusable versions (small; rewritten whole).
+        new_quarantine = I.quarantine_rows(newer.drop("_stored_at", "_stored_month"))
+        if have_quarantine:
+            q = self.quarantine().join(ids, "txn_id", "left_anti").unionByName(new_quarantine)
+        else:
+            q = new_quarantine
+        write_table(q.checkpoint(eager=True).coalesce(1), self.quarantine_path)
+
+        if edges:
+            self._recompute_edges(affected, months)
+        return MergeResult(n_rows, newer.count(), months)
+
+    def _recompute_edges(self, affected: DataFrame, months: list[int]) -> None:
+        if self.scorers is None:
+            raise ValueError("text scorers are needed to maintain edge months")
         clean_now = self.clean().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_semi")
-        fresh = E.edge_month_features(transaction_features(clean_now, self.scorers))
-        if table_exists(spark, self.edges_path):
-            others = self.edge_months().filter(F.col("year_month").isin(months)).join(
-                affected, PAIR_MONTH, "left_anti"
-            )
-            rows = others.unionByName(fresh.select(*PAIR_MONTH, *EDGE_FEATURES))
+        fresh = E.edge_month_features(transaction_features(clean_now, self.scorers)).select(*PAIR_MONTH, *EDGE_FEATURES)
+        if table_exists(self.spark, self.edges_path):
+            others = self.edge_months().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_anti")
+            rows = others.unionByName(fresh)
         else:
-            rows = fresh.select(*PAIR_MONTH, *EDGE_FEATURES)
-        rows = rows.checkpoint(eager=True)
-        overwrite_partitions(rows, self.edges_path, ["year_month"])
+            rows = fresh
+        overwrite_partitions(rows.checkpoint(eager=True), self.edges_path, ["year_month"])
+
+    # ------------------------------------------------------------ repeated batch runs
 
-        self._log_run(start, until, n_rows)
-        return n_rows
+    def last_merged(self):
+        if not table_exists(self.spark, self.runs_path):
+            return None
+        row = self.spark.read.parquet(self.runs_path).agg(F.max("run_until").alias("u")).first()
+        return row["u"] if row else None
 
-    def _log_run(self, start, until, n: int) -> None:
-        rec = self.spark.createDataFrame([(start, until, n)], RUN_LOG_SCHEMA)
+    def merge(self, payments: DataFrame, until=None) -> int:
+        """Merge payments loaded after the last run and up to ``until`` (default: all loaded).
+
+        Returns the number of feed rows merged.
+        """
+        start = self.last_merged()
+        if until is None:
+            until = payments.agg(F.max("loaded_at")).first()[0]
+        if until is None or (start is not None and until <= start):
+            return 0
+        window = F.col("loaded_at") <= F.lit(until)
+        if start is not None:
+            window = window & (F.col("loaded_at") > F.lit(start))
+        key = f"run-{start or 'start'}-{until}"
+        result = self.merge_batch(payments.filter(window), key)
+        rec = self.spark.createDataFrame([(start, until, result.rows)], RUN_LOG_SCHEMA)
         rec.coalesce(1).write.mode("append").parquet(self.runs_path)
+        return result.rows
 
 
 def rebuild_month(

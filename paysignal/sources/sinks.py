@@ -38,11 +38,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a committed table (its success marker is present)."""
+    """True when ``path`` holds committed table data.
+
+    A committed write leaves data files or partition folders; staging folders
+    of an unfinished write start with ``_`` or ``.`` and do not count.
+    Dynamic partition overwrites leave no root success marker, so the marker
+    alone is not a test.
+    """
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")))
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith("_") and not name.startswith("."):
+            return True
+    return False
 
 
 def list_partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
