@@ -511,3 +511,22 @@ def mutual_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def hot_sender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.hot_sender_profile(_clean(_tables(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- word splitting and rule-based sentiment
+
+
+def segment_run_together_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description with run-together words split against the word-frequency table."""
+    from paysignal.operators.segmentation import segment_descriptions
+
+    t = _tables(spark, tables_dir)
+    return segment_descriptions(X.distinct_descriptions(t.payments), t.word_freq)
+
+
+def rule_based_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description scored by the lexicon with negation, booster, emphasis and contrast rules."""
+    from paysignal.operators.rule_sentiment import rule_based_sentiment as score
+
+    t = _tables(spark, tables_dir)
+    return score(X.distinct_descriptions(t.payments), SentimentScorer.from_table(t.sentiment_lexicon))
