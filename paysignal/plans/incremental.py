@@ -99,42 +99,35 @@ class EdgeMonthStore:
         """
         spark = self.spark
         work_root(spark)
-        batch = I.latest_versions(batch_raw.select(*[f.name for f in RAW_PAYMENTS.fields])).checkpoint(eager=True)
-        n_rows = batch_raw.count()
-        if n_rows == 0:
-            return MergeResult(0, 0, [])
+        batch = I.latest_versions(batch_raw.select(*[f.name for f in RAW_PAYMENTS.fields]))
         have_clean = table_exists(spark, self.clean_path)
         have_quarantine = table_exists(spark, self.quarantine_path)
 
-        # Stored versions of the batch's payments, clean or quarantined.
+        # Stored versions of the batch's payments, clean or quarantined; only newer versions replace them.
         stored_parts = []
         if have_clean:
-            stored_parts.append(
-                self.clean().join(batch.select("txn_id"), "txn_id", "left_semi").select("txn_id", "loaded_at", "year_month")
-            )
+            stored_parts.append(self.clean().select("txn_id", "loaded_at"))
         if have_quarantine:
-            stored_parts.append(
-                self.quarantine()
-                .join(batch.select("txn_id"), "txn_id", "left_semi")
-                .select("txn_id", "loaded_at", F.lit(None).cast("int").alias("year_month"))
-            )
+            stored_parts.append(self.quarantine().select("txn_id", "loaded_at"))
         if stored_parts:
             stored = stored_parts[0]
             for p in stored_parts[1:]:
                 stored = stored.unionByName(p)
-            stored = stored.groupBy("txn_id").agg(
-                F.max("loaded_at").alias("_stored_at"), F.max("year_month").alias("_stored_month")
-            )
-            newer = batch.join(stored, "txn_id", "left").filter(
-                F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at"))
+            stored = stored.join(batch.select("txn_id"), "txn_id", "left_semi")
+            stored = stored.groupBy("txn_id").agg(F.max("loaded_at").alias("_stored_at"))
+            newer = (
+                batch.join(stored, "txn_id", "left")
+                .filter(F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at")))
+                .drop("_stored_at")
             )
         else:
-            newer = batch.withColumn("_stored_at", F.lit(None).cast("timestamp_ntz")).withColumn(
-                "_stored_month", F.lit(None).cast("int")
-            )
+            newer = batch
         newer = newer.checkpoint(eager=True)
+        n_new = newer.count()
+        if n_new == 0 and not table_exists(spark, self.journal_path(key)):
+            return MergeResult(0, 0, [])
         ids = newer.select("txn_id")
-        new_clean = I.clean_rows(newer.drop("_stored_at", "_stored_month"))
+        new_clean = I.clean_rows(newer)
 
         journal = self.journal_path(key)
         if not table_exists(spark, journal):
@@ -156,7 +149,7 @@ class EdgeMonthStore:
         overwrite_partitions(updated, self.clean_path, ["year_month"])
 
         # Quarantine: current unusable versions (small; rewritten whole).
-        new_quarantine = I.quarantine_rows(newer.drop("_stored_at", "_stored_month"))
+        new_quarantine = I.quarantine_rows(newer)
         if have_quarantine:
             q = self.quarantine().join(ids, "txn_id", "left_anti").unionByName(new_quarantine)
         else:
@@ -165,7 +158,7 @@ class EdgeMonthStore:
 
         if edges:
             self._recompute_edges(affected, months)
-        return MergeResult(n_rows, newer.count(), months)
+        return MergeResult(n_new, n_new, months)
 
     def _recompute_edges(self, affected: DataFrame, months: list[int]) -> None:
         if self.scorers is None:
