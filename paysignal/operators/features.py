@@ -40,20 +40,32 @@ def score_texts(texts: DataFrame, scorers: TextScorers, text_col: str = "tx_desc
     return scorers.terms.expand(out, text_col, keep_label=True)
 
 
-def transaction_features(clean: DataFrame, scorers: TextScorers, compat: bool = False) -> DataFrame:
+def transaction_features(
+    clean: DataFrame, scorers: TextScorers, compat: bool = False, distinct_texts: bool = False
+) -> DataFrame:
     """Surface, sentiment, toxicity and emotion features for every clean payment.
 
-    Every feature is a pure function of the description, and descriptions
-    repeat heavily, so each distinct text is scored once and the scores are
-    joined back on the text. The distinct texts are found with map-side
-    combining; at run time AQE broadcasts the scored texts when their measured
-    size is small and otherwise shuffle-joins, splitting hot texts.
+    Every feature is a pure function of the description, so identical texts
+    get identical features. By default each row is scored in place with
+    native expressions: no join and no shuffle of the payments, and CPU that
+    grows linearly with the rows, whatever the number of distinct texts.
+
+    With ``distinct_texts=True`` each distinct text is scored once and the
+    scores are joined back on the text. That saves scoring work when texts
+    repeat heavily, but adds a join that later projections cannot prune (AQE
+    broadcasts the scored texts when their measured size is small, otherwise
+    it shuffles the payments), so it pays only when the scorers are costly.
     """
-    texts = clean.select("tx_description").distinct()
-    scored = score_texts(texts, scorers, compat=compat).select("tx_description", *TEXT_FEATURE_COLUMNS)
     base = clean.select("txn_id", "sender_id", "receiver_id", "tx_date", "year_month", "amount", "tx_description")
-    joined = base.join(scored, "tx_description", "inner")
-    return joined.withColumn("num_trans", F.lit(1)).select(*TRANSACTION_FEATURE_COLUMNS)
+    if distinct_texts:
+        texts = clean.select("tx_description").distinct()
+        scored = score_texts(texts, scorers, compat=compat).select("tx_description", *TEXT_FEATURE_COLUMNS)
+        out = base.join(scored, "tx_description", "inner")
+    else:
+        out = with_surface_features(base, compat=compat)
+        out = scorers.sentiment.expand(out, "tx_description")
+        out = scorers.terms.expand(out, "tx_description", keep_label=False)
+    return out.withColumn("num_trans", F.lit(1)).select(*TRANSACTION_FEATURE_COLUMNS)
 
 
 def distinct_descriptions(raw: DataFrame, count_col: str | None = None) -> DataFrame:
