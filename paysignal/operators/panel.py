@@ -89,10 +89,11 @@ def require_months_present(clean: DataFrame, score_ym: int, lag: int) -> None:
         raise MissingMonthError(f"months without clean payments for score month {score_ym}, lag {lag}: {missing}")
 
 
-def coverage_audit(current: DataFrame, clean: DataFrame, score_ym: int, lag: int = 2) -> DataFrame:
+def coverage_audit(clean: DataFrame, quarantine: DataFrame, score_ym: int, lag: int = 2) -> DataFrame:
     """How many clean payments fall inside, before and after the whole months a run uses.
 
-    One pass over each input; nothing is filtered out of the data.
+    ``quarantine`` holds the current versions that ingest set aside. One pass
+    over each input; nothing is filtered out of the data.
     """
     start = py_add_months(score_ym, -lag)
     spark = clean.sparkSession
@@ -101,11 +102,7 @@ def coverage_audit(current: DataFrame, clean: DataFrame, score_ym: int, lag: int
         F.count_if(F.col("year_month") < start).alias("before_window"),
         F.count_if(F.col("year_month") > score_ym).alias("after_window"),
     )
-    quarantined = current.agg(
-        F.count_if(
-            F.col("sender_id").isNull() | F.col("receiver_id").isNull() | F.col("tx_date").isNull()
-        ).alias("quarantined")
-    )
+    quarantined = quarantine.agg(F.count(F.lit(1)).alias("quarantined"))
     head = spark.range(1).select(
         F.lit(score_ym).cast("int").alias("score_year_month"),
         F.lit(lag).cast("int").alias("lag"),

@@ -218,7 +218,7 @@ def coverage_audit(spark: SparkSession, tables_dir: str, score_ym: int | None =
     current = I.latest_versions(raw)
     clean = I.clean_rows(current)
     ym = score_ym or P.score_month_value(clean)
-    return P.coverage_audit(current, clean, ym, lag)
+    return P.coverage_audit(clean, I.quarantine_rows(current), ym, lag)
 
 
 def _matrix_job(spark, tables_dir, job, lag, score_ym=None, compat=False):
@@ -263,7 +263,7 @@ def _score_job(spark, tables_dir, job, model_name, lag, score_ym=None) -> DataFr
     pipe = RelationshipPipeline(spark, t.payments, _scorers(t), _store(spark, job, tables_dir))
     ym = score_ym or pipe.score_month()
     model = M.LogisticModel.from_table(t.model_coefs, model_name)
-    scores = pipe.scores(model, ym, lag)
+    scores = pipe.scores(model, ym, lag, materialise=True)
     out = f"{pipe.store}/predictions_{ym}"
     write_predictions_csv(scores, out)
     return scores

@@ -125,8 +125,17 @@ class RelationshipPipeline:
     def score_month(self, year: int | None = None, month: int | None = None) -> int:
         return P.score_month_value(self.clean(), year, month)
 
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.store}/quarantine"
+
+    def quarantine(self) -> DataFrame:
+        self.clean()
+        return self.spark.read.parquet(self.quarantine_path)
+
     def audit(self, score_ym: int, lag: int) -> DataFrame:
-        return P.coverage_audit(self.current(), self.clean(), score_ym, lag)
+        """Coverage of the run's window, from the stored clean and quarantine tables."""
+        return P.coverage_audit(self.clean(), self.quarantine(), score_ym, lag)
 
     def matrix(self, score_ym: int, lag: int, compat_reciprocal: bool = False, audit: bool = True) -> DataFrame:
         """The wide matrix of one score month; fails when a needed month has no payments."""
@@ -140,11 +149,21 @@ class RelationshipPipeline:
         wide = self.matrix(score_ym, lag)
         return P.to_long(wide, ["sender_id", "receiver_id", "year_month"], matrix_features(lag))
 
-    def scores(self, model: LogisticModel, score_ym: int, lag: int) -> DataFrame:
-        """Abuse probabilities of every pair active in the score month, ordered most likely first."""
+    def scores(self, model: LogisticModel, score_ym: int, lag: int, materialise: bool = False) -> DataFrame:
+        """Abuse probabilities of every pair active in the score month, ordered most likely first.
+
+        With ``materialise`` the ordered scores are checkpointed, so writing
+        them and reading them again costs one computation; the checkpoint keeps
+        the range partitions in order.
+        """
         matrix = self.matrix(score_ym, lag)
-        scored = model.score(matrix, PAIR)
-        return scored.orderBy(*ranked_order())
+        scored = model.score(matrix, PAIR).orderBy(*ranked_order())
+        if materialise:
+            from paysignal.session import work_root
+
+            work_root(self.spark)
+            scored = scored.checkpoint(eager=True)
+        return scored
 
     def valid_score_months(self, lag: int) -> list[int]:
         """Months whose matrix can be built: the month and its ``lag`` predecessors have payments."""

@@ -171,7 +171,7 @@ def test_scaling_with_saved_bounds_equals_scaling(spark, raw, scratch_dir):
 
 def test_coverage_audit(spark, raw):
     current = I.latest_versions(raw)
-    row = P.coverage_audit(current, I.clean_rows(current), 202301, 1).first()
+    row = P.coverage_audit(I.clean_rows(current), I.quarantine_rows(current), 202301, 1).first()
     assert (row["in_window"], row["before_window"], row["after_window"], row["quarantined"]) == (6, 1, 0, 1)
     assert str(row["window_start"]) == "2022-12-01" and str(row["window_end"]) == "2023-01-31"
 
