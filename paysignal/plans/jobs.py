@@ -390,8 +390,12 @@ def choose_threshold_max_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental
 
 
-def merge_late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the feed into stored tables load month by load month, as repeated runs would."""
+def merge_late_payments(spark: SparkSession, tables_dir: str, months_per_run: int = 3) -> DataFrame:
+    """Merge the feed into stored tables run by run, each run taking the next loads.
+
+    Runs end at load-month boundaries, ``months_per_run`` load months apart,
+    as a scheduled job would; the stored edge months then equal a full rebuild.
+    """
     from paysignal.plans.incremental import EdgeMonthStore
 
     t = _tables(spark, tables_dir)
@@ -402,7 +406,10 @@ def merge_late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
         r["u"]
         for r in payments.groupBy(load_month.alias("m")).agg(F.max("loaded_at").alias("u")).collect()
     )
-    for until in ends:
+    cuts = ends[months_per_run - 1 :: months_per_run]
+    if not cuts or cuts[-1] != ends[-1]:
+        cuts.append(ends[-1])
+    for until in cuts:
         store.merge(payments, until)
     return store.edge_months()
 
