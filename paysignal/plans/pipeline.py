@@ -203,3 +203,28 @@ def backfill_scores(
     return result.filter(F.col("year_month").isin(months)).select(
         "sender_id", "receiver_id", "year_month", "probability_non_abuse", "probability_abuse"
     )
+
+
+def transform(
+    spark: SparkSession,
+    payments: DataFrame,
+    scorers: TextScorers,
+    store: str,
+    score_year: int | None = None,
+    score_month: int | None = None,
+    lag: int = LONG_LAG,
+) -> DataFrame:
+    """Payments to the wide feature matrix of the resolved score month.
+
+    Lag 2 gives the three-month ("long") matrix and lag 0 the one-month
+    ("short") one; a missing year or month is resolved from the latest
+    matching month with payments.
+    """
+    pipe = RelationshipPipeline(spark, payments, scorers, store)
+    ym = pipe.score_month(score_year, score_month)
+    return pipe.matrix(ym, lag)
+
+
+def score(matrix: DataFrame, model: LogisticModel) -> DataFrame:
+    """Ranked abuse probabilities of a wide matrix, most likely first."""
+    return model.score(matrix, PAIR).orderBy(*ranked_order())
