@@ -296,3 +296,51 @@ def late_arrivals(clean: DataFrame) -> DataFrame:
     return late.groupBy(
         "year_month", F.timestamp_diff("DAY", month_end, F.col("loaded_at")).cast("int").alias("days_late")
     ).agg(F.count(F.lit(1)).alias("payments"))
+
+
+def low_value_messages(clean: DataFrame, max_amount: float = 1.0, min_messages: int = 3) -> DataFrame:
+    """Relationship-months that use near-zero payments as a messaging channel.
+
+    A low-value message is a clean payment with a known amount of at most
+    ``max_amount`` and a description that is not blank. Keeps pair-months with
+    at least ``min_messages`` of them, with their share of the pair's payments
+    and how many distinct texts they carried.
+    """
+    is_msg = (F.col("amount").isNotNull() & (F.col("amount") <= F.lit(max_amount)) & ~is_blank(F.col("tx_description")))
+    agg = clean.groupBy(*PAIR_MONTH).agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count_if(is_msg).alias("low_value_messages"),
+        F.count_distinct(F.when(is_msg, F.col("tx_description"))).alias("distinct_texts"),
+    )
+    return agg.filter(F.col("low_value_messages") >= min_messages).select(
+        *PAIR_MONTH,
+        "payments",
+        "low_value_messages",
+        (F.col("low_value_messages") / F.col("payments")).alias("low_value_share"),
+        "distinct_texts",
+    )
+
+
+def one_sided_hostility(percentiles: DataFrame, score_ym: int, min_gap: float = 0.2) -> DataFrame:
+    """Pairs in ``score_ym`` whose toxicity percentile exceeds their receiver's replies by ``min_gap``.
+
+    Only pairs whose receiver also paid the sender that month are compared;
+    self-payments are left out.
+    """
+    month = percentiles.filter(F.col("year_month") == F.lit(score_ym)).select(
+        *PAIR, "toxicity_percentile"
+    )
+    replies = month.select(
+        F.col("receiver_id").alias("sender_id"),
+        F.col("sender_id").alias("receiver_id"),
+        F.col("toxicity_percentile").alias("reply_toxicity_percentile"),
+    )
+    both = month.filter(F.col("sender_id") != F.col("receiver_id")).join(replies, PAIR)
+    gap = F.col("toxicity_percentile") - F.col("reply_toxicity_percentile")
+    return both.filter(gap >= F.lit(min_gap)).select(
+        *PAIR,
+        F.lit(score_ym).cast("int").alias("year_month"),
+        "toxicity_percentile",
+        "reply_toxicity_percentile",
+        gap.alias("gap"),
+    )

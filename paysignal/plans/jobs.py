@@ -537,3 +537,21 @@ def rule_based_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     t = _tables(spark, tables_dir)
     return score(X.distinct_descriptions(t.payments), SentimentScorer.from_table(t.sentiment_lexicon))
+
+
+# ---------------------------------------------------------------- abuse patterns
+
+
+def low_value_messages(spark: SparkSession, tables_dir: str, max_amount: float = 1.0, min_messages: int = 3) -> DataFrame:
+    """Relationship-months sending many near-zero payments that carry a message."""
+    return A.low_value_messages(_clean(_tables(spark, tables_dir)), max_amount, min_messages)
+
+
+def one_sided_hostility(spark: SparkSession, tables_dir: str, score_ym: int | None = None, min_gap: float = 0.2) -> DataFrame:
+    """Pairs in the score month far more toxic than their receiver's replies to them."""
+    t = _tables(spark, tables_dir)
+    clean = _clean(t)
+    ym = score_ym or P.score_month_value(clean)
+    month = clean.filter(F.col("year_month") == F.lit(ym))
+    scored = TermWeightScorer.from_table(t.class_weights).expand(month, "tx_description")
+    return A.one_sided_hostility(E.edge_month_toxicity_percentiles(scored), ym, min_gap)

@@ -204,3 +204,19 @@ def test_distinct_description_scores_counts(spark, folder):
     counts = raw["tx_description"].dropna().value_counts().to_dict()
     got = {r["tx_description"]: r["payments"] for r in jobs.distinct_description_scores(spark, folder).collect()}
     assert got == counts
+
+
+def test_one_sided_hostility(spark, folder):
+    pct = {
+        (r["sender_id"], r["receiver_id"], r["year_month"]): r["toxicity_percentile"]
+        for r in jobs.edge_month_toxicity_percentiles(spark, folder).collect()
+    }
+    s = max(ym for _, _, ym in pct)
+    expected = {}
+    for (a, b, ym), t in pct.items():
+        if ym == s and a != b and (b, a, s) in pct and t - pct[(b, a, s)] >= 0.2:
+            expected[(a, b)] = t - pct[(b, a, s)]
+    got = {(r["sender_id"], r["receiver_id"]): r["gap"] for r in jobs.one_sided_hostility(spark, folder).collect()}
+    assert set(got) == set(expected)
+    for k in got:
+        assert math.isclose(got[k], expected[k], rel_tol=1e-9)
