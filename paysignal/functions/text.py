@@ -66,7 +66,7 @@ def surface_features(text: Column, compat: bool = False) -> dict[str, Column]:
     """The ten surface-text features of a description, keyed by output name.
 
     With ``compat=True`` the digit-or-punctuation and has-digit flags are 1 for
-    every text, as the original pipeline's code produced them.
+    every text (the legacy feature values some existing models were trained on).
     """
     t = text_or_empty(text)
     w = words(t)

@@ -127,7 +127,8 @@ def feature_matrix(
     ``score_months=None`` builds every month's matrix at once; otherwise the
     edge rows are first restricted to the months those matrices read. Absent
     reply or lag rows give 0. With ``compat_reciprocal`` the reply columns copy
-    the pair's own carried features, as the original pipeline did.
+    the pair's own carried features (the legacy feature layout some existing
+    models were trained on).
     """
     src = scaled
     if score_months is not None:
