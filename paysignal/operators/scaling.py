@@ -68,7 +68,11 @@ def scale_with_saved_bounds(rated: DataFrame, bounds: DataFrame) -> DataFrame:
     Fails, naming them, when features have no bounds row.
     """
     rows = collect_bounded(bounds.select("feature", "min_value", "max_value"), 100_000, "bounds table")
-    found = {r["feature"]: (r["min_value"], r["max_value"]) for r in rows}
+    found = {
+        r["feature"]: (r["min_value"], r["max_value"])
+        for r in rows
+        if r["min_value"] is not None and r["max_value"] is not None
+    }
     missing = [f for f in SCALED_FEATURES if f not in found]
     if missing:
         raise ValueError(f"no scaling bounds for features: {', '.join(missing)}")

@@ -36,6 +36,9 @@ log = logging.getLogger(__name__)
 
 LONG_LAG = 2
 SHORT_LAG = 0
+SCORES_SCHEMA = (
+    "sender_id bigint, receiver_id bigint, year_month int, probability_non_abuse double, probability_abuse double"
+)
 
 
 def ingest_payments(raw: DataFrame, out_dir: str) -> tuple[str, str]:
@@ -199,6 +202,8 @@ def backfill_scores(
         matrix = pipe.all_month_matrix(lag, todo)
         scored = model.score(matrix, PAIR + ["year_month"])
         overwrite_partitions(scored, out_path, ["year_month"])
+    if not months:
+        return spark.createDataFrame([], SCORES_SCHEMA)
     result = spark.read.parquet(out_path)
     return result.filter(F.col("year_month").isin(months)).select(
         "sender_id", "receiver_id", "year_month", "probability_non_abuse", "probability_abuse"

@@ -152,6 +152,10 @@ def monthly_score_stream(
         write_table(bounds.coalesce(1), bounds_path)
 
     _run(payment_stream(spark, source, max_files_per_trigger), on_batch, checkpoint)
+    if not table_exists(spark, scores_path):
+        from paysignal.plans.pipeline import SCORES_SCHEMA
+
+        return spark.createDataFrame([], SCORES_SCHEMA)
     months_present = {r["year_month"] for r in store.clean().select("year_month").distinct().collect()}
     valid = sorted(m for m in months_present if all(py_add_months(m, -i) in months_present for i in range(lag + 1)))
     return (
