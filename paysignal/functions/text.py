@@ -19,7 +19,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"(?U)[^\s\x1c-\x1f]+"
-SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 LOWER = r"\p{IsLowercase}"
 UPPER = r"\p{IsUppercase}"

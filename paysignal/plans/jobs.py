@@ -25,7 +25,7 @@ from paysignal.operators import sketches as K
 from paysignal.operators.scaling import emotion_rates as rate_emotions
 from paysignal.operators.scorers import SentimentScorer, TermWeightScorer, TextScorers
 from paysignal.plans.pipeline import LONG_LAG, SHORT_LAG, RelationshipPipeline, backfill_scores
-from paysignal.schema import PAIR, PAIR_MONTH, matrix_features
+from paysignal.schema import PAIR, PAIR_MONTH, RATE_FEATURES, matrix_features
 from paysignal.session import source_tag, work_path
 from paysignal.sources.sinks import write_predictions_csv, write_table
 from paysignal.sources.tables import Tables
@@ -167,7 +167,7 @@ def edge_month_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def emotion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     rated = rate_emotions(E.edge_month_features(_features(t)))
-    return rated.select(*PAIR_MONTH, *[c for c in ("anger_sum", "fear_sum", "love_sum", "neutral_sum", "sadness_sum", "surprise_sum", "joy_max")])
+    return rated.select(*PAIR_MONTH, *RATE_FEATURES)
 
 
 def scaling_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
