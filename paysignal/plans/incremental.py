@@ -37,7 +37,13 @@ from paysignal.operators.scorers import TextScorers
 from paysignal.plans.pipeline import read_clean, read_edge_months, write_edge_months
 from paysignal.schema import EDGE_FEATURES, PAIR_MONTH, RAW_PAYMENTS
 from paysignal.session import work_root
-from paysignal.sources.sinks import overwrite_partitions, table_exists, write_table
+from paysignal.sources.sinks import empty_partitions, overwrite_partitions, table_exists, write_table
+
+def _months_without_rows(rows: DataFrame, months: list[int]) -> list[int]:
+    """Months of ``months`` that ``rows`` no longer holds (one small aggregate)."""
+    present = {r["year_month"] for r in rows.select("year_month").distinct().collect()}
+    return [m for m in months if m not in present]
+
 
 RUN_LOG_SCHEMA = "run_from timestamp_ntz, run_until timestamp_ntz, payments bigint"
 
@@ -147,6 +153,7 @@ class EdgeMonthStore:
             updated = new_clean.select(*I.CLEAN_COLUMNS)
         updated = updated.checkpoint(eager=True)
         overwrite_partitions(updated, self.clean_path, ["year_month"])
+        empty_partitions(updated, self.clean_path, "year_month", _months_without_rows(updated, months))
 
         # Quarantine: current unusable versions (small; rewritten whole).
         new_quarantine = I.quarantine_rows(newer)
@@ -170,7 +177,9 @@ class EdgeMonthStore:
             rows = others.unionByName(fresh)
         else:
             rows = fresh
-        overwrite_partitions(rows.checkpoint(eager=True), self.edges_path, ["year_month"])
+        rows = rows.checkpoint(eager=True)
+        overwrite_partitions(rows, self.edges_path, ["year_month"])
+        empty_partitions(rows, self.edges_path, "year_month", _months_without_rows(rows, months))
 
     # ------------------------------------------------------------ repeated batch runs
 

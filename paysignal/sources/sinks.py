@@ -37,6 +37,20 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
+def empty_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Overwrite the given partitions of a table with no rows.
+
+    Dynamic partition overwrite only replaces partitions that receive rows, so
+    a partition whose rows all moved away is emptied here explicitly: its
+    folder is overwritten with an empty frame of the table's other columns.
+    """
+    if not values:
+        return
+    empty = df.drop(column).limit(0)
+    for value in values:
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds committed table data.
 

@@ -73,6 +73,16 @@ def test_correction_moves_payment_between_months(spark, scratch_dir):
     assert edges == {(1, 2, 202301): 1, (1, 2, 202302): 1}
 
 
+def test_month_emptied_by_a_correction_reads_empty(spark, scratch_dir):
+    sc = small_scorers(spark)
+    store = EdgeMonthStore(spark, f"{scratch_dir}/store", sc)
+    store.merge_batch(raw_payments(spark, [ORDERED[0]]), "first")
+    store.merge_batch(raw_payments(spark, [ORDERED[1]]), "second")
+    edges = {(r["sender_id"], r["receiver_id"], r["year_month"]) for r in store.edge_months().collect()}
+    assert edges == {(1, 2, 202302)}
+    assert [(r["txn_id"], r["year_month"]) for r in store.clean().collect()] == [(1, 202302)]
+
+
 def test_rebuild_month_replaces_only_that_month(spark, small_dir, scratch_dir):
     t = Tables(spark, small_dir)
     sc = TextScorers.from_tables(t.sentiment_lexicon, t.class_weights)
