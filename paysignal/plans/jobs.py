@@ -71,18 +71,22 @@ def ingest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct amount text of the feed with its parsed value and whether it is a plain decimal number."""
     return I.parse_amounts(_tables(spark, tables_dir).payments)
 
 
 def quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unusable current payment rows per load month and reason, to monitor the feed's quality."""
     return I.quarantine_report(_tables(spark, tables_dir).payments)
 
 
 def payment_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments delivered in more than one version, with their first and current amount."""
     return I.payment_corrections(_tables(spark, tables_dir).payments)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact repeated deliveries per load month."""
     return I.duplicate_deliveries(_tables(spark, tables_dir).payments)
 
 
@@ -90,40 +94,48 @@ def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def surface_text_features(spark: SparkSession, tables_dir: str, compat: bool = False) -> DataFrame:
+    """The ten surface-text features of every payment's latest version."""
     current = I.latest_versions(_tables(spark, tables_dir).payments)
     out = X.with_surface_features(current.select("txn_id", "tx_description"), compat=compat)
     return out.select("txn_id", *X.SURFACE_FEATURES)
 
 
 def surface_text_features_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Surface-text features in the legacy layout (two flags always 1)."""
     return surface_text_features(spark, tables_dir, compat=True)
 
 
 def strip_escapes_and_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description normalised for scoring: escapes decoded, digit runs deleted."""
     return X.processed_descriptions(_tables(spark, tables_dir).payments)
 
 
 def lexicon_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description's negative share and compound score from the sentiment lexicon."""
     t = _tables(spark, tables_dir)
     return X.lexicon_sentiment(t.payments, SentimentScorer.from_table(t.sentiment_lexicon))
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description's seven toxicity probabilities from the term-weight table."""
     t = _tables(spark, tables_dir)
     return X.toxicity_scores(t.payments, TermWeightScorer.from_table(t.class_weights))
 
 
 def emotion_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description's emotion label and one-hot flags from the term-weight table."""
     t = _tables(spark, tables_dir)
     return X.emotion_labels(t.payments, TermWeightScorer.from_table(t.class_weights))
 
 
 def distinct_description_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct description scored once by all text scorers, with its row count."""
     t = _tables(spark, tables_dir)
     return X.distinct_description_scores(t.payments, _scorers(t))
 
 
 def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text, sentiment, toxicity and emotion features of every clean payment."""
     return _features(_tables(spark, tables_dir))
 
 
@@ -131,29 +143,35 @@ def transaction_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_day_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean payments per sender, receiver and calendar day."""
     return E.edge_day_counts(_clean(_tables(spark, tables_dir)))
 
 
 def edge_month_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active days, busiest day and first-to-last day span per relationship-month."""
     return E.edge_month_cadence(_clean(_tables(spark, tables_dir)))
 
 
 def edge_month_text_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payment count, mean amount and surface-text summaries per relationship-month."""
     clean = _clean(_tables(spark, tables_dir))
     return E.edge_month_text_aggregates(X.with_surface_features(clean))
 
 
 def edge_month_emotion_aggregates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emotion counts, any-joy flag and sentiment summaries per relationship-month."""
     return E.edge_month_emotion_aggregates(_features(_tables(spark, tables_dir)))
 
 
 def edge_month_toxicity_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 75th percentile of each toxicity probability per relationship-month."""
     t = _tables(spark, tables_dir)
     scored = TermWeightScorer.from_table(t.class_weights).expand(_clean(t), "tx_description")
     return E.edge_month_toxicity_percentiles(scored)
 
 
 def edge_month_toxicity_percentiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based 75th percentile of each toxicity probability, with bounded memory for busy pairs."""
     t = _tables(spark, tables_dir)
     scored = TermWeightScorer.from_table(t.class_weights).expand(_clean(t), "tx_description")
     return E.edge_month_toxicity_percentiles(scored, approx=True)
@@ -165,6 +183,7 @@ def edge_month_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def emotion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Emotion counts and the any-joy flag of each relationship-month as shares of its payments."""
     t = _tables(spark, tables_dir)
     rated = rate_emotions(E.edge_month_features(_features(t)))
     return rated.select(*PAIR_MONTH, *RATE_FEATURES)
@@ -179,6 +198,7 @@ def scaling_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scale_edge_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge-month features min-max scaled over all relationship-months."""
     return _pipeline(spark, tables_dir, "scale_edge_months").scaled()
 
 
@@ -194,18 +214,21 @@ def scale_with_saved_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_score_month(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None) -> DataFrame:
+    """The score month resolved from optional year and month against the clean payments."""
     clean = _clean(_tables(spark, tables_dir))
     ym = P.score_month_value(clean, year, month)
     return spark.createDataFrame([(ym // 100, ym % 100, ym)], "score_year int, score_month int, year_month int")
 
 
 def month_presence_check(spark: SparkSession, tables_dir: str, score_ym: int | None = None, lag: int = LONG_LAG) -> DataFrame:
+    """Clean payments in the score month and each lag month; a scoring run needs all present."""
     clean = _clean(_tables(spark, tables_dir))
     ym = score_ym or P.score_month_value(clean)
     return P.month_presence(clean, ym, lag)
 
 
 def previous_month_keys(spark: SparkSession, tables_dir: str, year: int | None = None, month: int | None = None, n: int = 2) -> DataFrame:
+    """The n calendar months before the score month, newest first."""
     if year is not None and month is not None:
         ym = year * 100 + month
     else:
@@ -214,6 +237,7 @@ def previous_month_keys(spark: SparkSession, tables_dir: str, year: int | None =
 
 
 def coverage_audit(spark: SparkSession, tables_dir: str, score_ym: int | None = None, lag: int = LONG_LAG) -> DataFrame:
+    """Clean payments inside, before and after the window a scoring run uses, and the quarantined count."""
     raw = _tables(spark, tables_dir).payments
     current = I.latest_versions(raw)
     clean = I.clean_rows(current)
@@ -228,16 +252,19 @@ def _matrix_job(spark, tables_dir, job, lag, score_ym=None, compat=False):
 
 
 def reciprocal_features(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """Scaled features of the reply direction for each pair of the score month."""
     _, _, m = _matrix_job(spark, tables_dir, "reciprocal_features", 0, score_ym)
     return P.reciprocal_columns(m)
 
 
 def reciprocal_features_compat(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """Reply columns in the legacy layout: copies of the pair's own features."""
     _, _, m = _matrix_job(spark, tables_dir, "reciprocal_features_compat", 0, score_ym, compat=True)
     return P.reciprocal_columns(m)
 
 
 def lag_features(spark: SparkSession, tables_dir: str, score_ym: int | None = None, lag: int = LONG_LAG) -> DataFrame:
+    """Each pair's scaled features from the calendar months before the score month."""
     _, _, m = _matrix_job(spark, tables_dir, "lag_features", lag, score_ym)
     return P.lag_columns(m, lag)
 
@@ -248,10 +275,12 @@ def _matrix_long(spark, tables_dir, job, lag, score_ym=None) -> DataFrame:
 
 
 def build_features_short(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """The one-month feature matrix of the score month, one row per pair and feature."""
     return _matrix_long(spark, tables_dir, "build_features_short", SHORT_LAG, score_ym)
 
 
 def build_features_long(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """The three-month feature matrix of the score month, one row per pair and feature."""
     return _matrix_long(spark, tables_dir, "build_features_long", LONG_LAG, score_ym)
 
 
@@ -270,10 +299,12 @@ def _score_job(spark, tables_dir, job, model_name, lag, score_ym=None) -> DataFr
 
 
 def score_relationships_short(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """Ranked short-model probabilities for the score month, also written as CSV."""
     return _score_job(spark, tables_dir, "score_relationships_short", "short", SHORT_LAG, score_ym)
 
 
 def score_relationships_long(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """Ranked long-model probabilities for the score month, also written as CSV."""
     return _score_job(spark, tables_dir, "score_relationships_long", "long", LONG_LAG, score_ym)
 
 
@@ -290,20 +321,24 @@ def check_model_features(spark: SparkSession, tables_dir: str, model_name: str =
 
 
 def score_with_coefficients(spark: SparkSession, tables_dir: str, model_name: str = "long", lag: int = LONG_LAG) -> DataFrame:
+    """Abuse probabilities of the score month's long matrix from a coefficient table."""
     t = _tables(spark, tables_dir)
     _, _, m = _matrix_job(spark, tables_dir, "score_with_coefficients", lag)
     return M.LogisticModel.from_table(t.model_coefs, model_name).score(m, PAIR)
 
 
 def rank_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long-model predictions with distinct ranks, most likely abusive first."""
     return M.rank_predictions(score_relationships_long(spark, tables_dir))
 
 
 def top_k_abusive_pairs(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k relationships most likely to be abusive in the score month, for review."""
     return M.top_k(score_relationships_long(spark, tables_dir), k)
 
 
 def compare_short_long_scores(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """Short and long model probabilities side by side for the score month."""
     t = _tables(spark, tables_dir)
     pipe = RelationshipPipeline(spark, t.payments, _scorers(t), _store(spark, "compare_short_long_scores", tables_dir))
     ym = score_ym or pipe.score_month()
@@ -327,10 +362,12 @@ def backfill_monthly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current label per reviewed relationship-month."""
     return L.resolve_labels(_tables(spark, tables_dir).abuse_labels)
 
 
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relationship-months whose reviews disagree, for re-review."""
     return L.label_conflicts(_tables(spark, tables_dir).abuse_labels)
 
 
@@ -380,10 +417,12 @@ def _scored_labels(spark, tables_dir) -> DataFrame:
 
 
 def evaluate_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall, F1, AUC-PR and ROC AUC of the long model's backfilled scores."""
     return M.evaluate(_scored_labels(spark, tables_dir))
 
 
 def choose_threshold_max_f1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability threshold with the highest F1 against current labels."""
     return M.choose_threshold_max_f1(_scored_labels(spark, tables_dir))
 
 
@@ -415,6 +454,7 @@ def merge_late_payments(spark: SparkSession, tables_dir: str, months_per_run: in
 
 
 def rebuild_month_partition(spark: SparkSession, tables_dir: str, year_month: int | None = None) -> DataFrame:
+    """Recompute one month of the stored edge-month table from all current payments."""
     from paysignal.plans.incremental import rebuild_month
 
     t = _tables(spark, tables_dir)
@@ -427,14 +467,17 @@ def rebuild_month_partition(spark: SparkSession, tables_dir: str, year_month: in
 
 
 def approx_distinct_pairs_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct relationships and senders per month from HLL sketches."""
     return K.approx_distinct_pairs_per_month(_clean(_tables(spark, tables_dir)))
 
 
 def heavy_hitter_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Descriptions carried by at least one percent of clean payments."""
     return K.heavy_hitter_descriptions(_clean(_tables(spark, tables_dir)))
 
 
 def approx_amount_quantiles_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate amount quartiles and 99th percentile per month."""
     return K.approx_amount_quantiles_by_month(_clean(_tables(spark, tables_dir)))
 
 
@@ -442,22 +485,27 @@ def approx_amount_quantiles_by_month(spark: SparkSession, tables_dir: str) -> Da
 
 
 def relationship_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each relationship over all data: months, payments, money and reply months."""
     return A.relationship_history(_clean(_tables(spark, tables_dir)))
 
 
 def monthly_text_signal_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean toxicity, hostile-emotion shares and mean sentiment per month."""
     return A.monthly_text_signal_trend(_features(_tables(spark, tables_dir)))
 
 
 def repeated_message_pairs(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Relationships sending the same text at least n times in a month."""
     return A.repeated_message_pairs(_clean(_tables(spark, tables_dir)), n)
 
 
 def description_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exact description: payments, pairs, first and last use."""
     return A.description_frequency(_clean(_tables(spark, tables_dir)))
 
 
 def description_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word tokens of clean descriptions with occurrence and payment counts."""
     return A.description_token_counts(_clean(_tables(spark, tables_dir)))
 
 
@@ -473,30 +521,37 @@ def busy_low_value_pairs_with_reply(spark: SparkSession, tables_dir: str, score_
 
 
 def monthly_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month: payments, relationships, parties, money and data problems."""
     return A.monthly_activity_summary(_clean(_tables(spark, tables_dir)))
 
 
 def new_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each relationship's first month, first payment time and payments that month."""
     return A.new_relationships(_clean(_tables(spark, tables_dir)))
 
 
 def lapsed_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Relationship-months followed by a calendar month without payments."""
     return A.lapsed_relationships(_clean(_tables(spark, tables_dir)))
 
 
 def reply_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of active relationships per month whose receiver pays back that month."""
     return A.reply_rate_by_month(_clean(_tables(spark, tables_dir)))
 
 
 def self_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments customers make to themselves, per customer and month."""
     return A.self_payments(_clean(_tables(spark, tables_dir)))
 
 
 def top_senders_by_volume(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The top k senders per month by payments."""
     return A.top_senders_by_volume(_clean(_tables(spark, tables_dir)), k)
 
 
 def toxicity_escalation(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """Pairs whose toxicity percentile rises over the three months up to the score month."""
     t = _tables(spark, tables_dir)
     clean = _clean(t)
     ym = score_ym or P.score_month_value(clean)
@@ -505,18 +560,22 @@ def toxicity_escalation(spark: SparkSession, tables_dir: str, score_ym: int | No
 
 
 def pair_gap_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months without payments between each relationship's first and last active month."""
     return A.pair_gap_months(_clean(_tables(spark, tables_dir)))
 
 
 def burst_days(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """Relationship-days with at least n payments."""
     return A.burst_days(_clean(_tables(spark, tables_dir)), n)
 
 
 def mutual_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unordered customer pairs paying each other in the same month."""
     return A.mutual_relationships(_clean(_tables(spark, tables_dir)))
 
 
 def hot_sender_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-by-month profile of the sender with the most payments overall."""
     return A.hot_sender_profile(_clean(_tables(spark, tables_dir)))
 
 
