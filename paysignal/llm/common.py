@@ -33,6 +33,14 @@ def without_white(text: Column) -> Column:
     return text
 
 
+_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+
+
+def words(text: str) -> list[bytes]:
+    """A text's words, with A-Z in lower case."""
+    return text.encode().translate(_LOWER).split()
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
 
@@ -42,3 +50,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = work_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, limit: int) -> tuple[list[bytes], list[int]]:
+    """Up to ``limit`` texts whose ``label`` is known, chosen by a hash of their id, for fitting on the driver."""
+    known = labels.where(learn_from & F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias("target"))
+    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    rows = ids_and_texts(docs).join(F.broadcast(chosen), "doc_id").orderBy("doc_id").collect()
+    return [r.text.encode() for r in rows], [int(r.target) for r in rows]
+
+
+def id_remainder(divisor: int) -> Column:
+    """CRC-32 of the id as text, modulo ``divisor``: a stable split of documents into folds."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor

@@ -5,8 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysignal.llm import exact_dedup, fingerprints, mixing, privacy
-from paysignal.llm.common import documents
+from paysignal.llm import exact_dedup, fingerprints, jaccard_join, language_model, mixing, packing, privacy, quality, suffix_dedup, toxicity
+from paysignal.llm.common import documents, id_remainder, labelled_sample, labels
+
+#: Probability from which a text counts as toxic.
+TOXIC = 0.7
+
+
+def toxicity_model(docs: DataFrame, marked: DataFrame) -> toxicity.ToxicityModel:
+    """Fitted on two thirds of the labels; the rest is left to judge it by."""
+    texts, targets = labelled_sample(docs, marked, "toxic", id_remainder(3) != 1, toxicity.TRAINING_TEXTS)
+    return toxicity.fit([t.decode() for t in texts], targets)
 
 
 def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,3 +75,41 @@ def mix_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document enters the training mix, and whether it does."""
     mixed = mixing.with_sampling(mixing.with_length_class(documents(spark, tables_dir)))
     return mixed.select("doc_id", "source", "lang", "topic", "probability", "sampled")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training windows."""
+    return packing.pack(documents(spark, tables_dir), packing.vocabulary_file())
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good text, by a network fitted on four fifths of the labels."""
+    docs, remainder = documents(spark, tables_dir), id_remainder(5)
+    texts, targets = labelled_sample(docs, labels(spark, tables_dir), "quality", remainder != 0, quality.TRAINING_TEXTS)
+    scored = quality.score(docs, quality.fit(texts, targets))
+    return scored.select("doc_id", (remainder == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model fitted on two thirds of the labels."""
+    docs = documents(spark, tables_dir)
+    scored = toxicity.score(docs, toxicity_model(docs, labels(spark, tables_dir)))
+    toxic = F.col("score") >= TOXIC
+    return scored.select("doc_id", (id_remainder(3) == 1).alias("held_out"), "score", toxic.cast("int").alias("predicted"))
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable each text is under a model of nine tenths of the documents."""
+    scored = language_model.score(documents(spark, tables_dir), id_remainder(10) != 0)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])
+
+
+def group_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents share three quarters of their wording, directly or through others."""
+    return jaccard_join.near_duplicates(documents(spark, tables_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more from elsewhere, and what is left."""
+    cleaned = suffix_dedup.remove_repeats(documents(spark, tables_dir))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
