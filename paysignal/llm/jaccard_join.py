@@ -35,6 +35,8 @@ LISTED = 32
 #: Lists longer than this are read only for sets that have more than ``FEW`` of them. A linked
 #: pair that shares only such lists while having so few has a chance below 1e-8.
 LONG_LIST, FEW = 64, 8
+#: Lists that two linked large sets have in common at least; that it is fewer has a chance below 1e-9.
+SHARED_LISTS = 8
 #: Entries read for each listed shingle, as counted for the boundary between small and large sets.
 READS_A_LIST = 8
 #: Rounds of comparing each list's members with one of them.
@@ -116,8 +118,16 @@ def _similar_in_size(a: str, b: str):
     return (F.col(a) * 100 >= F.col(b) * LIKENESS) & (F.col(b) * 100 >= F.col(a) * LIKENESS)
 
 
-def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are alike enough."""
+def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are alike enough.
+
+    Pairs of large sets that share too few lists are told apart by these, which
+    are much shorter than the sets.
+    """
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("lists").alias(f"_{side}")), side)
+    large = F.least("n_a", "n_b") >= LISTED
+    pairs = pairs.where(~large | (F.size(F.array_intersect("_a", "_b")) >= SHARED_LISTS)).select("a", "b")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a")), "a")
     both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b")), "b")
     shared = F.size(F.array_intersect("_a", "_b"))
@@ -149,16 +159,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     entries = nodes.select("node", "n", F.explode("lists").alias("list")).withColumn("_list", F.xxhash64("list"))
     lengths = entries.groupBy("list").agg(F.min("_list").alias("_list"), F.count("*").alias("length")).where("length > 1")
     met = stored(entries.join(lengths, ["list", "_list"]), "met-lists")
-    many = met.where(F.col("length") > LONG_LIST).groupBy("node").agg(F.count("*").alias("long_lists"))
-    reads_long = (F.col("length") <= LONG_LIST) | (F.col("n") < LISTED) | (F.col("long_lists") > FEW)
+    many = met.groupBy("node").agg(F.count("*").alias("lists"), F.count_if(F.col("length") > LONG_LIST).alias("long_lists"))
+    small = F.col("n") < LISTED
+    reads = small | (F.col("lists") >= SHARED_LISTS) & ((F.col("length") <= LONG_LIST) | (F.col("long_lists") > FEW))
     entries = stored(
-        met.join(many, "node", "left").where(reads_long).select("node", "n", "list", "_list", F.col("node").alias("label")), "list-entries"
+        met.join(many, "node").where(reads).select("node", "n", "list", "_list", F.col("node").alias("label")), "list-entries"
     )
     wanted = entries.select(F.col("node").alias("row")).distinct()
     sets = stored(_whole_sets(texts.join(wanted, "row", "left_semi")), "whole-sets")
 
-    links = None
-    for turn in range(ROUNDS + 1):
+    links, turn = None, 0
+    while turn <= ROUNDS:
         one = F.min_by(F.struct("node", "n", "label"), F.xxhash64("node", F.lit(turn))).alias("one")
         mixed = F.min("label") != F.max("label")
         others = entries.groupBy("list").agg(F.min("_list").alias("_list"), one, mixed.alias("mixed")).where("mixed")
@@ -171,10 +182,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b"))
             .distinct()
         )
-        found = stored(_linked(pairs, sets), "links")
+        found = stored(_linked(pairs, nodes, sets), "links")
         links = found if links is None else links.union(found)
-        if not found.isEmpty():
+        any_found = not found.isEmpty()
+        if any_found and turn < ROUNDS:
             entries = _relabelled(entries.drop("label"), links)
+        # Once single comparisons find nothing new, go on to the pairs that are left.
+        turn = turn + 1 if any_found or turn == ROUNDS else ROUNDS
     groups = components(links)
     labelled = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     ids = labelled.groupBy("group").agg(F.min("least_id").alias("component_id"))
