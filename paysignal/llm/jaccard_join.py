@@ -203,8 +203,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with the first row of each group of near-duplicates, all columns unchanged."""
+    """``docs`` with one document of each group of near-duplicates, that with the least id; all columns unchanged."""
     position = "_position_in_table"
-    groups = stored(near_duplicates(docs).select("row", "group"), "groups")
-    kept = groups.groupBy("group").agg(F.min("row").alias(position)).select(position)
+    groups = stored(near_duplicates(docs).select("row", "doc_id", "group"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    kept = groups.groupBy("group").agg(first).select(F.col("first.row").alias(position))
     return docs.withColumn(position, F.monotonically_increasing_id()).join(kept, position, "left_semi").drop(position)
