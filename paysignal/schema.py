@@ -124,13 +124,28 @@ RATE_FEATURES = [f"{e}_sum" for e in SUMMED_EMOTIONS] + ["joy_max"]
 SCALED_FEATURES = [f for f in EDGE_FEATURES if f != "joy_max"]
 
 # The 20 features carried into reply-direction and earlier-month columns.
-CARRIED_FEATURES = (
-    ["num_trans_sum", "anger_sum", "fear_sum", "joy_max", "love_sum", "neutral_sum"]
-    + ["sadness_sum", "surprise_sum"]
-    + [f"{c}_percentile" for c in TOXICITY_CLASSES]
-    + ["amount_mean", "length_transaction_median", "longest_word_median", "date"]
-    + ["day_between_max_min"]
-)
+CARRIED_FEATURES = [
+    "num_trans_sum",
+    "anger_sum",
+    "fear_sum",
+    "joy_max",
+    "love_sum",
+    "neutral_sum",
+    "sadness_sum",
+    "surprise_sum",
+    "toxicity_percentile",
+    "severe_toxicity_percentile",
+    "obscene_percentile",
+    "identity_attack_percentile",
+    "insult_percentile",
+    "threat_percentile",
+    "sexual_explicit_percentile",
+    "amount_mean",
+    "length_transaction_median",
+    "longest_word_median",
+    "date",
+    "day_between_max_min",
+]
 
 RECIPROCAL_PREFIX = "recip_"
 
