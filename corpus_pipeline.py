@@ -8,6 +8,7 @@ lies in the training windows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paysignal.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
 from paysignal.llm.common import documents, labels, stored
@@ -31,7 +32,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Samples documents so that sources, languages and kinds of text reach their target shares."""
-    return mixing.with_sampling(mixing.with_length_class(docs)).where("sampled").select(docs.columns)
+    # The rows as they came, in case a column has a name that mixing gives to its own.
+    whole = docs.withColumn("_whole", F.struct(*docs.columns))
+    return mixing.with_sampling(mixing.with_length_class(whole)).where("sampled").select("_whole.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
