@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ WINDOW = 4096
 END_ID = 2
 #: Pieces packed together, on average.
 GROUP_PIECES = 2_000
-#: Words whose ids each worker remembers; beyond that it starts anew.
-CACHED_WORDS = 250_000
+#: Words whose ids each worker remembers, in about 250 MB; beyond that it starts anew.
+CACHED_WORDS = 1_000_000
 #: A character that the tokenizer keeps apart, put between words that are encoded in one call.
 SEPARATOR = "\x01"
 
@@ -70,6 +71,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: bytes) -> WordEncoder:
+    """The encoder of this worker, kept from task to task with the words that it knows."""
+    return WordEncoder(vocabulary)
+
+
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:
     """Each document's ids, ended by ``END_ID``, as full windows and one shorter rest (see ``PIECES``).
 
@@ -80,7 +87,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW)
         vocabulary = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordEncoder(vocabulary.value)
+        encode = worker_encoder(vocabulary.value)
         end = np.array([END_ID], dtype="<u4").tobytes()
         for large in batches:
             for at in range(0, large.num_rows, 256):
