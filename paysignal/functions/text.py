@@ -30,10 +30,13 @@ DIGIT_RUN = r"\p{Nd}+"
 NOT_DIGIT_OR_PUNCT = r"[^\p{Nd}\p{Punct}]"
 EDGE_PUNCT = r"^\p{Punct}+|\p{Punct}+\z"
 
+# A character beyond U+FFFF written as two escapes, high surrogate first.
+SURROGATE_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+
 # One piece of text, left to right: a recognised backslash escape, a run of
 # other characters, or a lone backslash that stays as it is.
 ESCAPE_PIECE = (
-    r"\\(?:[ntr\\]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8})|[^\\]+|\\"
+    SURROGATE_PAIR + r"|\\(?:[ntr\\]|x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8})|[^\\]+|\\"
 )
 
 
@@ -95,14 +98,21 @@ def surface_features(text: Column, compat: bool = False) -> dict[str, Column]:
 
 
 def _decode_piece(p: Column) -> Column:
-    hex_part = F.substring(p, 3, 8)
-    as_char = F.decode(F.unhex(F.lpad(hex_part, 8, "0")), "UTF-32")
+    def number(start: int, digits: int) -> Column:
+        return F.conv(F.substring(p, start, digits), 16, 10).try_cast("bigint")
+
+    code = F.when(
+        F.length(p) == 12, (number(3, 4) - 0xD800) * 0x400 + number(9, 4) - 0xDC00 + 0x10000
+    ).otherwise(number(3, 8))
+    is_char = ((code >= 0) & (code < 0xD800)) | ((code > 0xDFFF) & (code <= 0x10FFFF))
+    valid = F.when(is_char, code).otherwise(F.lit(0))
+    as_char = F.decode(F.unhex(F.lpad(F.hex(valid), 8, "0")), "UTF-32")
     return (
         F.when(p == F.lit("\\n"), F.lit("\n"))
         .when(p == F.lit("\\t"), F.lit("\t"))
         .when(p == F.lit("\\r"), F.lit("\r"))
         .when(p == F.lit("\\\\"), F.lit("\\"))
-        .when(p.startswith(F.lit("\\")) & (F.length(p) > 2), as_char)
+        .when(p.startswith(F.lit("\\")) & (F.length(p) > 2) & is_char, as_char)
         .otherwise(p)
     )
 
@@ -110,7 +120,8 @@ def _decode_piece(p: Column) -> Column:
 def decode_escapes(text: Column) -> Column:
     """Decode ``\\n \\t \\r \\\\ \\xHH \\uHHHH \\UHHHHHHHH`` left to right.
 
-    Only backslash escapes change; accented and non-Latin characters are left
+    Two escaped surrogates make one character, and an escape that names no
+    character stays as it is. Only backslash escapes change; accented and non-Latin characters are left
     intact, and a backslash that starts no escape is kept. Texts without a
     backslash skip the work entirely.
     """

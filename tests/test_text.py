@@ -268,3 +268,10 @@ def test_scorer_size_bound(spark):
             SentimentScorer.from_table(big)
     finally:
         scorers.MAX_SCORER_ROWS = old
+
+
+def test_escapes_that_name_no_character_stay(spark):
+    texts = ["a\\UFFFFFFFF b", "\\ud83d\\ude00!", "x\\ud83d y", "\\U0001F600", "\\u00e9t\\xe9"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(TX.decode_escapes(F.col("t"))).collect()]
+    assert got == ["a\\UFFFFFFFF b", "\U0001F600!", "x\\ud83d y", "\U0001F600", "\u00e9t\u00e9"]
