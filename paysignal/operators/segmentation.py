@@ -29,7 +29,8 @@ from paysignal.operators.scorers import collect_bounded
 # Tokens at most this long are kept as they are.
 MIN_SPLIT_LENGTH = 6
 MAX_VOCABULARY = 2_000_000
-PIECE = re.compile(r"[A-Za-z0-9']+")
+# Everything but white space and the ASCII punctuation other than the apostrophe.
+PIECE = re.compile(r"[^\s!-&(-/:-@\[-`{-~]+")
 
 
 @dataclass
@@ -56,21 +57,25 @@ class WordCosts:
         return cls(costs, max_len, 2.0 * worst, worst)
 
     def split_piece(self, piece: str) -> list[str]:
-        """Cheapest split of an alphanumeric piece; case is kept from the input."""
-        low = piece.lower()
+        """Cheapest split of an piece of letters and digits; case is kept from the input."""
+        # Characters whose lower case is longer stay, so that positions agree.
+        low = "".join(c.lower() if len(c.lower()) == 1 else c for c in piece)
         n = len(low)
         best = [0.0] + [math.inf] * n
         back = [0] * (n + 1)
+        # Where an unknown run that ends at the current character starts at least cost.
+        run_start = 0
         for i in range(1, n + 1):
             for j in range(max(0, i - self.max_len), i):
                 c = self.costs.get(low[j:i])
                 if c is not None and best[j] + c < best[i]:
                     best[i], back[i] = best[j] + c, j
             # An unknown run ending at i: one piece, however long.
-            for j in range(0, i):
-                c = self.unknown_base + self.unknown_per_char * (i - j)
-                if best[j] + c < best[i]:
-                    best[i], back[i] = best[j] + c, j
+            c = best[run_start] + self.unknown_base + self.unknown_per_char * (i - run_start)
+            if c < best[i]:
+                best[i], back[i] = c, run_start
+            if best[i] < best[run_start] + self.unknown_per_char * (i - run_start):
+                run_start = i
         out = []
         i = n
         while i > 0:
@@ -79,7 +84,7 @@ class WordCosts:
         return out[::-1]
 
     def split_token(self, token: str) -> str:
-        """Split a token's alphanumeric runs into words; other characters are dropped."""
+        """Split a token into words at its ASCII punctuation, which is dropped, and within the rest."""
         words = []
         for piece in PIECE.findall(token):
             words.extend(self.split_piece(piece))

@@ -92,3 +92,10 @@ def test_plain_lexicon_case_matches_lexicon_scorer(spark):
     rules = scores(spark, texts)
     for t in texts:
         assert math.isclose(plain[t], rules[t], abs_tol=1e-12), t
+
+
+def test_letters_of_every_script_are_kept():
+    costs = WordCosts({"call": 1.0, "me": 1.0}, 4, 10.0, 5.0)
+    assert costs.split_token("résumé") == "résumé"
+    assert costs.split_token("пожалуйста") == "пожалуйста"
+    assert costs.split_token("callme,naïveté") == "call me naïveté"
