@@ -13,18 +13,18 @@ so a batch carrying an older version than the store has changes nothing for
 that payment. Current versions that cannot be placed live in a quarantine
 table, so a newer unusable version still removes the older clean one.
 
-Restart safety:
-* the set of affected relationship-months of a batch is written to a journal
-  keyed by the batch before any stored table changes, so a restarted batch
-  recomputes the same set even after the clean table already moved on;
-* every table change is an overwrite of rows computed from a checkpoint, so
-  repeating a step gives the same contents;
-* the batch job records a run in an append-only log only after all steps
-  succeed; the next run starts after the last recorded load time.
+Restart safety: before a batch changes any stored table, its new versions and
+the relationship-months they affect are written to a journal, and so are the
+new contents of each table before they replace the old ones. A merge that was
+stopped anywhere is finished from its journal by the next merge, and a batch
+that is delivered again after it was merged changes nothing. The batch job
+records a run in an append-only log only after all steps succeed; the next run
+starts after the last recorded load time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +37,16 @@ from paysignal.operators.scorers import TextScorers
 from paysignal.plans.pipeline import read_clean, read_edge_months, write_edge_months
 from paysignal.schema import EDGE_FEATURES, PAIR_MONTH, RAW_PAYMENTS
 from paysignal.session import work_root
-from paysignal.sources.sinks import empty_partitions, overwrite_partitions, table_exists, write_table
+from paysignal.sources.sinks import (
+    current_copy,
+    empty_partitions,
+    is_committed,
+    overwrite_partitions,
+    replace_table,
+    table_exists,
+    write_table,
+)
+
 
 def _months_without_rows(rows: DataFrame, months: list[int]) -> list[int]:
     """Months of ``months`` that ``rows`` no longer holds (one small aggregate)."""
@@ -50,10 +59,10 @@ RUN_LOG_SCHEMA = "run_from timestamp_ntz, run_until timestamp_ntz, payments bigi
 
 @dataclass
 class MergeResult:
-    """What a merged batch changed: feed rows read, payments replaced, months touched."""
+    """What a merged batch changed: the new payment versions, how many, and the months touched."""
 
+    changed: DataFrame
     rows: int
-    payments: int
     months: list[int]
 
 
@@ -81,6 +90,10 @@ class EdgeMonthStore:
     def runs_path(self) -> str:
         return f"{self.root}/runs"
 
+    @property
+    def pending_path(self) -> str:
+        return f"{self.root}/pending"
+
     def journal_path(self, key: str) -> str:
         safe = "".join(ch if ch.isalnum() or ch in "-_" else "-" for ch in key)
         return f"{self.root}/journal/{safe}"
@@ -90,7 +103,7 @@ class EdgeMonthStore:
 
     def quarantine(self) -> DataFrame:
         cols = [f.name for f in RAW_PAYMENTS.fields] + ["reason"]
-        return self.spark.read.parquet(self.quarantine_path).select(*cols)
+        return self.spark.read.parquet(current_copy(self.spark, self.quarantine_path)).select(*cols)
 
     def edge_months(self) -> DataFrame:
         return read_edge_months(self.spark, self.edges_path)
@@ -98,27 +111,46 @@ class EdgeMonthStore:
     # ------------------------------------------------------------ merging
 
     def merge_batch(self, batch_raw: DataFrame, key: str, edges: bool = True) -> MergeResult:
-        """Merge one batch of feed rows; ``key`` names the batch for its journal.
+        """Merge one batch of feed rows; ``key`` and the batch's contents name its journal.
 
-        Returns what changed. With ``edges=False`` only the clean and quarantine
-        tables are maintained.
+        Returns what changed, also when the batch was merged before. With
+        ``edges=False`` only the clean and quarantine tables are maintained.
         """
-        spark = self.spark
-        work_root(spark)
-        batch = I.latest_versions(batch_raw.select(*[f.name for f in RAW_PAYMENTS.fields]))
-        have_clean = table_exists(spark, self.clean_path)
-        have_quarantine = table_exists(spark, self.quarantine_path)
-
-        # Stored versions of the batch's payments, clean or quarantined; only newer versions replace them.
-        stored_parts = []
-        if have_clean:
-            stored_parts.append(self.clean().select("txn_id", "loaded_at"))
-        if have_quarantine:
-            stored_parts.append(self.quarantine().select("txn_id", "loaded_at"))
-        if stored_parts:
-            stored = stored_parts[0]
-            for p in stored_parts[1:]:
-                stored = stored.unionByName(p)
+        work_root(self.spark)
+        self._finish_pending(edges)
+        batch = batch_raw.select(*[f.name for f in RAW_PAYMENTS.fields])
+        contents = batch.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("txn_id", "loaded_at").cast("decimal(38,0)"))
+        ).first()
+        journal = self.journal_path(f"{key}-{contents[0]}-{contents[1]}")
+        if not is_committed(self.spark, f"{journal}/done"):
+            self._plan(I.latest_versions(batch), journal)
+            replace_table(self.spark.createDataFrame([(journal,)], "journal string"), self.pending_path)
+            self._apply(journal, edges)
+        changed = self.spark.read.parquet(f"{journal}/changed")
+        return MergeResult(changed, changed.count(), self._journal_months(journal))
+
+    def _finish_pending(self, edges: bool) -> None:
+        """Finish the merge that was stopped last, if there is one."""
+        pending = current_copy(self.spark, self.pending_path)
+        if pending:
+            journal = self.spark.read.parquet(pending).first()["journal"]
+            if not is_committed(self.spark, f"{journal}/done"):
+                self._apply(journal, edges)
+
+    def _journal_months(self, journal: str) -> list[int]:
+        affected = self.spark.read.parquet(f"{journal}/affected")
+        return sorted(r["year_month"] for r in affected.select("year_month").distinct().collect())
+
+    def _plan(self, batch: DataFrame, journal: str) -> None:
+        """Journal the versions that are newer than the stored ones, and the relationship-months they affect."""
+        have_clean = table_exists(self.spark, self.clean_path)
+        stored = self.clean().select("txn_id", "loaded_at") if have_clean else None
+        if current_copy(self.spark, self.quarantine_path):
+            unusable = self.quarantine().select("txn_id", "loaded_at")
+            stored = unusable if stored is None else stored.unionByName(unusable)
+        newer = batch
+        if stored is not None:
             stored = stored.join(batch.select("txn_id"), "txn_id", "left_semi")
             stored = stored.groupBy("txn_id").agg(F.max("loaded_at").alias("_stored_at"))
             newer = (
@@ -126,60 +158,57 @@ class EdgeMonthStore:
                 .filter(F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at")))
                 .drop("_stored_at")
             )
-        else:
-            newer = batch
-        newer = newer.checkpoint(eager=True)
-        n_new = newer.count()
-        if n_new == 0 and not table_exists(spark, self.journal_path(key)):
-            return MergeResult(0, 0, [])
-        ids = newer.select("txn_id")
-        new_clean = I.clean_rows(newer)
-
-        journal = self.journal_path(key)
-        if not table_exists(spark, journal):
-            touched = new_clean.select(*PAIR_MONTH)
-            if have_clean:
-                old = self.clean().join(ids, "txn_id", "left_semi").select(*PAIR_MONTH)
-                touched = touched.unionByName(old)
-            write_table(touched.distinct().coalesce(1), journal)
-        affected = spark.read.parquet(journal).select(*PAIR_MONTH)
-        months = sorted(r["year_month"] for r in affected.select("year_month").distinct().collect())
-
-        # Clean payments: drop every stored version of the replaced ids, add the new clean rows.
+        write_table(newer, f"{journal}/changed")
+        newer = self.spark.read.parquet(f"{journal}/changed")
+        affected = I.clean_rows(newer).select(*PAIR_MONTH)
         if have_clean:
+            replaced = self.clean().join(newer.select("txn_id"), "txn_id", "left_semi")
+            affected = affected.unionByName(replaced.select(*PAIR_MONTH))
+        write_table(affected.distinct(), f"{journal}/affected")
+
+    def _apply(self, journal: str, edges: bool) -> None:
+        """Bring the stored tables up to date with a journal; may be repeated after a stop."""
+        newer = self.spark.read.parquet(f"{journal}/changed")
+        ids = newer.select("txn_id")
+        months = self._journal_months(journal)
+
+        def clean_payments() -> DataFrame:
+            new_clean = I.clean_rows(newer).select(*I.CLEAN_COLUMNS)
+            if not table_exists(self.spark, self.clean_path):
+                return new_clean
             kept = self.clean().filter(F.col("year_month").isin(months)).join(ids, "txn_id", "left_anti")
-            updated = kept.unionByName(new_clean.select(*I.CLEAN_COLUMNS))
-        else:
-            updated = new_clean.select(*I.CLEAN_COLUMNS)
-        updated = updated.checkpoint(eager=True)
-        overwrite_partitions(updated, self.clean_path, ["year_month"])
-        empty_partitions(updated, self.clean_path, "year_month", _months_without_rows(updated, months))
-
-        # Quarantine: current unusable versions (small; rewritten whole).
-        new_quarantine = I.quarantine_rows(newer)
-        if have_quarantine:
-            q = self.quarantine().join(ids, "txn_id", "left_anti").unionByName(new_quarantine)
-        else:
-            q = new_quarantine
-        write_table(q.checkpoint(eager=True).coalesce(1), self.quarantine_path)
+            return kept.unionByName(new_clean)
 
-        if edges:
-            self._recompute_edges(affected, months)
-        return MergeResult(n_new, n_new, months)
+        self._replace_months(clean_payments, f"{journal}/clean", self.clean_path, months)
 
-    def _recompute_edges(self, affected: DataFrame, months: list[int]) -> None:
+        unusable = I.quarantine_rows(newer)
+        if current_copy(self.spark, self.quarantine_path):
+            unusable = self.quarantine().join(ids, "txn_id", "left_anti").unionByName(unusable)
+        replace_table(unusable, self.quarantine_path)
+
+        if edges:
+            affected = self.spark.read.parquet(f"{journal}/affected")
+            self._replace_months(lambda: self._edges_after(affected, months), f"{journal}/edges", self.edges_path, months)
+        write_table(self.spark.range(1), f"{journal}/done")
+
+    def _replace_months(self, contents: Callable[[], DataFrame], journal: str, path: str, months: list[int]) -> None:
+        """Replace months of a table by ``contents``, which are journalled before the table changes."""
+        if not is_committed(self.spark, journal):
+            write_table(contents(), journal)
+        rows = self.spark.read.parquet(journal)
+        overwrite_partitions(rows, path, ["year_month"])
+        empty_partitions(rows, path, "year_month", _months_without_rows(rows, months))
+
+    def _edges_after(self, affected: DataFrame, months: list[int]) -> DataFrame:
+        """All edge months of ``months``, those in ``affected`` computed anew."""
         if self.scorers is None:
             raise ValueError("text scorers are needed to maintain edge months")
         clean_now = self.clean().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_semi")
         fresh = E.edge_month_features(transaction_features(clean_now, self.scorers)).select(*PAIR_MONTH, *EDGE_FEATURES)
-        if table_exists(self.spark, self.edges_path):
-            others = self.edge_months().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_anti")
-            rows = others.unionByName(fresh)
-        else:
-            rows = fresh
-        rows = rows.checkpoint(eager=True)
-        overwrite_partitions(rows, self.edges_path, ["year_month"])
-        empty_partitions(rows, self.edges_path, "year_month", _months_without_rows(rows, months))
+        if not table_exists(self.spark, self.edges_path):
+            return fresh
+        others = self.edge_months().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_anti")
+        return others.unionByName(fresh)
 
     # ------------------------------------------------------------ repeated batch runs
 
@@ -199,9 +228,10 @@ class EdgeMonthStore:
             until = payments.agg(F.max("loaded_at")).first()[0]
         if until is None or (start is not None and until <= start):
             return 0
-        window = F.col("loaded_at") <= F.lit(until)
+        # As text, since a Python datetime would be read in the process's time zone.
+        window = F.col("loaded_at") <= F.lit(str(until)).cast("timestamp_ntz")
         if start is not None:
-            window = window & (F.col("loaded_at") > F.lit(start))
+            window = window & (F.col("loaded_at") > F.lit(str(start)).cast("timestamp_ntz"))
         key = f"run-{start or 'start'}-{until}"
         result = self.merge_batch(payments.filter(window), key)
         rec = self.spark.createDataFrame([(start, until, result.rows)], RUN_LOG_SCHEMA)
@@ -222,6 +252,8 @@ def rebuild_month(
     rows = E.edge_month_features(transaction_features(clean, scorers)).select(*PAIR_MONTH, *EDGE_FEATURES)
     if table_exists(spark, edges_path):
         overwrite_partitions(rows, edges_path, ["year_month"])
+        if clean.isEmpty():
+            empty_partitions(rows, edges_path, "year_month", [year_month])
     else:
         write_edge_months(transaction_features(I.clean_payments(raw), scorers), edges_path)
     return read_edge_months(spark, edges_path).filter(F.col("year_month") == F.lit(year_month))

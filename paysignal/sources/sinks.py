@@ -51,6 +51,36 @@ def empty_partitions(df: DataFrame, path: str, column: str, values: list) -> Non
         empty.coalesce(1).write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a whole-table write to ``path`` has finished."""
+    return _committed_at(spark, path) is not None
+
+
+def _committed_at(spark: SparkSession, path: str) -> int | None:
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(marker).getModificationTime() if fs.exists(marker) else None
+
+
+COPIES = ("copy_a", "copy_b")
+
+
+def current_copy(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest finished copy of a table kept by :func:`replace_table`."""
+    finished = [(at, f"{path}/{copy}") for copy in COPIES if (at := _committed_at(spark, f"{path}/{copy}")) is not None]
+    return max(finished)[1] if finished else None
+
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace a whole table without a moment in which it is missing.
+
+    The table has two folders. The older one is overwritten and becomes the
+    current one when its write commits, so ``df`` may read the current copy.
+    """
+    current = current_copy(df.sparkSession, path)
+    write_table(df, next(f"{path}/{copy}" for copy in COPIES if f"{path}/{copy}" != current))
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds committed table data.
 

@@ -12,7 +12,7 @@ stored tables with ``foreachBatch``:
 * toxicity alerts and monthly scores are maintained for what changed.
 
 The stream's checkpoint records which files were processed and each batch is
-keyed by its epoch id in the merge journal, so a stopped stream resumes where
+keyed by its epoch id and contents in the merge journal, so a stopped stream resumes where
 it stopped and a re-run batch gives the same tables. ``availableNow`` runs
 process what has arrived and stop; a long-running deployment uses a
 processing-time trigger instead.
@@ -30,7 +30,7 @@ from paysignal.operators.scaling import bounds_row, emotion_rates, scale_edge_mo
 from paysignal.operators.scorers import TermWeightScorer, TextScorers
 from paysignal.plans.incremental import EdgeMonthStore
 from paysignal.schema import PAIR, RAW_PAYMENTS
-from paysignal.sources.sinks import overwrite_partitions, table_exists, write_table
+from paysignal.sources.sinks import current_copy, overwrite_partitions, replace_table, table_exists
 
 
 def payment_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -91,23 +91,24 @@ def toxic_alert_stream(
         result = store.merge_batch(batch, f"epoch-{epoch_id}", edges=False)
         if result.rows == 0:
             return
-        ids = batch.select("txn_id").distinct()
+        ids = result.changed.select("txn_id")
         current = store.clean().filter(F.col("year_month").isin(result.months)).join(ids, "txn_id", "left_semi")
         scored = scorer.expand(current, "tx_description", keep_label=False)
         fresh = scored.filter(F.col("toxicity") >= threshold).select(
             "txn_id", "sender_id", "receiver_id", "tx_date", "tx_description", "toxicity"
         )
-        if table_exists(spark, alerts_path):
-            kept = spark.read.parquet(alerts_path).join(ids, "txn_id", "left_anti")
-            fresh = kept.unionByName(fresh)
-        write_table(fresh.checkpoint(eager=True), alerts_path)
+        alerts = current_copy(spark, alerts_path)
+        if alerts:
+            fresh = spark.read.parquet(alerts).join(ids, "txn_id", "left_anti").unionByName(fresh)
+        replace_table(fresh, alerts_path)
 
     _run(payment_stream(spark, source, max_files_per_trigger), on_batch, checkpoint)
-    if not table_exists(spark, alerts_path):
+    alerts = current_copy(spark, alerts_path)
+    if not alerts:
         return spark.createDataFrame(
             [], "txn_id bigint, sender_id bigint, receiver_id bigint, tx_date timestamp_ntz, tx_description string, toxicity double"
         )
-    return spark.read.parquet(alerts_path)
+    return spark.read.parquet(alerts)
 
 
 def monthly_score_stream(
@@ -137,7 +138,8 @@ def monthly_score_stream(
         rated = emotion_rates(store.edge_months())
         bounds = bounds_row(rated).checkpoint(eager=True)
         new_bounds = bounds.first().asDict()
-        old_bounds = spark.read.parquet(bounds_path).first().asDict() if table_exists(spark, bounds_path) else None
+        stored_bounds = current_copy(spark, bounds_path)
+        old_bounds = spark.read.parquet(stored_bounds).first().asDict() if stored_bounds else None
         months_present = {r["year_month"] for r in store.clean().select("year_month").distinct().collect()}
         valid = sorted(m for m in months_present if all(py_add_months(m, -i) in months_present for i in range(lag + 1)))
         if old_bounds == new_bounds and table_exists(spark, scores_path):
@@ -149,7 +151,7 @@ def monthly_score_stream(
             matrix = P.feature_matrix(scale_edge_months(rated), lag, todo)
             scored = model.score(matrix, PAIR + ["year_month"])
             overwrite_partitions(scored.checkpoint(eager=True), scores_path, ["year_month"])
-        write_table(bounds.coalesce(1), bounds_path)
+        replace_table(bounds, bounds_path)
 
     _run(payment_stream(spark, source, max_files_per_trigger), on_batch, checkpoint)
     if not table_exists(spark, scores_path):

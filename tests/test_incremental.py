@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from paysignal.operators import edges as E
 from paysignal.operators import ingest as I
 from paysignal.operators.features import transaction_features
 from paysignal.operators.scorers import TextScorers
+from paysignal.plans import incremental
 from paysignal.plans.incremental import EdgeMonthStore, rebuild_month
 from paysignal.sources.tables import Tables
 from tests.helpers import raw_payments
@@ -95,3 +98,53 @@ def test_rebuild_month_replaces_only_that_month(spark, small_dir, scratch_dir):
     assert before == after
     assert first_rows == _rows(again, again.columns)
     assert os.path.isdir(f"{path}/year_month=202406")
+
+
+def test_rebuild_month_empties_a_month_without_payments(spark, scratch_dir):
+    sc = small_scorers(spark)
+    path = f"{scratch_dir}/edges"
+    assert rebuild_month(spark, raw_payments(spark, [ORDERED[0]]), sc, path, 202301).count() == 1
+    assert rebuild_month(spark, raw_payments(spark, ORDERED[:2]), sc, path, 202301).count() == 0
+
+
+WRITES = ["write_table", "replace_table", "overwrite_partitions", "empty_partitions"]
+
+
+@pytest.mark.parametrize("writes_done", [1, 5, 7, 9])
+def test_merge_stopped_between_writes_is_finished_by_the_next(spark, scratch_dir, monkeypatch, writes_done):
+    """The second merge moves payment 1 to February and makes payment 2 unusable."""
+    store = EdgeMonthStore(spark, f"{scratch_dir}/store", small_scorers(spark))
+    store.merge_batch(raw_payments(spark, [ORDERED[0], ORDERED[2]]), "first")
+    second = raw_payments(spark, [ORDERED[1], ORDERED[3]])
+    writes = iter(range(writes_done))
+
+    def stopping(write):
+        def call(*args):
+            if next(writes, None) is None:
+                raise InterruptedError
+            write(*args)
+
+        return call
+
+    with monkeypatch.context() as patched:
+        for name in WRITES:
+            patched.setattr(incremental, name, stopping(getattr(incremental, name)))
+        with pytest.raises(InterruptedError):
+            store.merge_batch(second, "second")
+    result = store.merge_batch(second, "second")
+    assert sorted(r["txn_id"] for r in result.changed.collect()) == [1, 2]
+    assert [(r["txn_id"], r["year_month"]) for r in store.clean().collect()] == [(1, 202302)]
+    assert [r["txn_id"] for r in store.quarantine().collect()] == [2]
+    assert [(r["sender_id"], r["year_month"]) for r in store.edge_months().collect()] == [(1, 202302)]
+
+
+def test_merge_takes_every_payment_in_any_process_time_zone(spark, scratch_dir, monkeypatch):
+    try:
+        monkeypatch.setenv("TZ", "Australia/Sydney")
+        time.tzset()
+        store = EdgeMonthStore(spark, f"{scratch_dir}/store", small_scorers(spark))
+        assert store.merge(raw_payments(spark, [ORDERED[0], ORDERED[2]])) == 2
+        assert store.merge(raw_payments(spark, ORDERED)) == 2
+    finally:
+        monkeypatch.undo()
+        time.tzset()
