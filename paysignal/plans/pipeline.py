@@ -15,8 +15,10 @@ after a failure leaves the same table.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -191,10 +193,18 @@ def write_ranked_predictions(scores: DataFrame, path: str) -> None:
 def backfill_scores(
     pipe: RelationshipPipeline, model: LogisticModel, out_path: str, lag: int = LONG_LAG
 ) -> DataFrame:
-    """Score every valid month as if it were the score month; write by month and skip months already written."""
+    """Score every valid month as if it were the score month; write by month.
+
+    The scores lie under a key of the payments, scorers and model, so a stopped
+    run goes on with the months it has not written, and changed inputs are
+    scored anew.
+    """
     from paysignal.sources.sinks import list_partition_values
 
     spark = pipe.spark
+    rows = pipe.clean().agg(F.count(F.lit(1)), F.sum(F.xxhash64(*I.CLEAN_COLUMNS).cast("decimal(38,0)"))).first()
+    settings = json.dumps([asdict(pipe.scorers), asdict(model), lag, pipe.approx_percentiles], sort_keys=True)
+    out_path = f"{out_path}/{hashlib.sha256(f'{tuple(rows)} {settings}'.encode()).hexdigest()[:16]}"
     months = pipe.valid_score_months(lag)
     done = {int(v) for v in list_partition_values(spark, out_path, "year_month") if v.isdigit()}
     todo = [m for m in months if m not in done]
