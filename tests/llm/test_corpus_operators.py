@@ -133,6 +133,36 @@ def test_fingerprints_estimate_resemblance(table, odd_rows):
         assert len(r.sketch) == min(fingerprints.SIZE, len(shingle_set(r.text)))
 
 
+def sampled_tokens(docs, dimension, **options):
+    """Tokens that the mix takes on average of each value, and all that the value holds."""
+    size = mixing.token_count(F.col("text"))
+    mixed = mixing.with_sampling(docs, **options).groupBy(dimension).agg(F.sum(size * F.col("probability")), F.sum(size))
+    return {value: (taken, held) for value, taken, held in mixed.collect()}
+
+
+def test_one_odd_row_leaves_the_mix_as_it_is(spark):
+    draw = random.Random(6)
+    kinds = [("web", "en"), ("web", "en"), ("web", "fr"), ("books", "en"), ("books", "fr")]
+    rows = [(i, "a " * draw.randint(50, 90), *draw.choice(kinds), draw.choice(["note", "article"])) for i in range(400)]
+    for odd in [], [(900, "", "new", "en", "note")], [(900, "", "web", None, "note"), (901, None, None, "xx", "long read")]:
+        docs = spark.createDataFrame(rows + odd, "doc_id long, text string, source string, lang string, topic string")
+        by_source = sampled_tokens(docs, "source")
+        held = sum(h for _, h in by_source.values())
+        assert sum(t for t, _ in by_source.values()) == pytest.approx(mixing.BUDGET * held, rel=1e-3)
+        even = {s: h**mixing.TEMPERATURE for s, (_, h) in by_source.items()}
+        for s in ("web", "books"):
+            assert by_source[s][0] == pytest.approx(mixing.BUDGET * held * even[s] / sum(even.values()), rel=0.01)
+
+
+def test_short_source_is_taken_whole(spark):
+    rows = [(i, "a b c", "few" if i < 10 else f"s{i % 2}", "en", "note") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string")
+    shares = {"source": [("few", 0.5), ("s0", 0.3), ("s1", 0.2)], "lang": [("en", 1.0)], "topic": [("note", 1.0)]}
+    targets = {d: spark.createDataFrame(rows, f"{d} string, share double") for d, rows in shares.items()}
+    taken = {s: t for s, (t, _) in sampled_tokens(docs, "source", targets=targets, budget=0.5).items()}
+    assert taken == pytest.approx({"few": 30, "s0": 72, "s1": 48})
+
+
 def test_packing_fits_tightest_window():
     draw = random.Random(2)
     for _ in range(50):
