@@ -1,10 +1,11 @@
 """Personal data in texts, and the words that give it away.
 
 Addresses and numbers with a fixed form (e-mail, IP, card, phone) are found by
-pattern. Corpus co-occurrence then shows which nearby words disclose them: a
-word's pointwise mutual information with a protected value, as a share of the
-value's own information content, is 1 when the word occurs only beside it.
-Words over ``DISCLOSURE`` are protected too. All of it is built-in column
+pattern. Corpus co-occurrence then shows which words disclose them: a word's
+pointwise mutual information with a protected value, as a share of the value's
+own information content, is 1 when the word occurs only in documents that hold
+the value. Words over ``DISCLOSURE`` are protected too, wherever such a
+document has them. All of it is built-in column
 functions, windows and aggregations.
 """
 
@@ -29,11 +30,9 @@ TELLTALE = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 KINDS = [*PATTERNS, "term"]
 
-#: Characters on either side of a value that count as its context.
-CONTEXT = 60
 #: Share of a value's information that a word must carry to be protected with it.
 DISCLOSURE = 0.8
-#: Different contexts in which the word and the value must meet.
+#: Different texts in which the word and the value must meet.
 SUPPORT = 2
 PUNCTUATION = ".,;:!?()[]\"'"
 
@@ -62,11 +61,11 @@ def _is_valid(kind: Column, value: Column) -> Column:
 
 
 def _matches(kind: str, text: Column) -> Column:
-    """Each match with the length of the gap before it and the text around it."""
+    """Each match with the length of the gap before it."""
     pattern = F.lit(PATTERNS[kind])
     found = F.regexp_extract_all(text, pattern, F.lit(0))
 
-    def around(gaps: Column) -> Column:
+    def with_gaps(gaps: Column) -> Column:
         return F.transform(
             found,
             lambda value, i: F.struct(
@@ -74,108 +73,111 @@ def _matches(kind: str, text: Column) -> Column:
                 i.alias("i"),
                 F.length(F.get(gaps, i)).alias("gap"),
                 value.alias("value"),
-                F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"),
-                F.left(F.get(gaps, i + F.lit(1)), F.lit(CONTEXT)).alias("after"),
             ),
         )
 
-    matches = F.transform(F.array(F.split(text, PATTERNS[kind], -1)), around)[0]
+    matches = F.transform(F.array(F.split(text, PATTERNS[kind], -1)), with_gaps)[0]
     possible = text.contains(TELLTALE[kind]) if TELLTALE[kind] else F.lit(True)
     return F.when(possible & text.rlike(PATTERNS[kind]), matches)
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    return ids_and_texts(docs).withColumn("row", F.monotonically_increasing_id())
+
+
 def find_values(docs: DataFrame) -> DataFrame:
-    """Each valid address or number: ``row``, ``doc_id``, ``kind``, ``start``, ``end``, ``value``, its context.
+    """Each valid address or number: ``row``, ``doc_id``, ``kind``, ``start``, ``end``, ``value``, a hash of the text.
 
     Positions are code points, the end exclusive. A row without any has one
     row here with a null kind. Null texts count as empty.
     """
-    texts = ids_and_texts(docs).withColumn("row", F.monotonically_increasing_id())
+    texts = _numbered(docs).withColumn("text_hash", F.xxhash64("text"))
     kinds = F.array(*[F.coalesce(_matches(k, F.col("text")), F.array()) for k in PATTERNS])
-    matches = texts.select("row", "doc_id", F.explode_outer(F.flatten(kinds)).alias("m")).select("row", "doc_id", "m.*")
+    matches = texts.select("row", "doc_id", "text_hash", F.explode_outer(F.flatten(kinds)).alias("m"))
+    matches = matches.select("row", "doc_id", "text_hash", "m.*")
     so_far = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("value")).over(so_far)
     valid = F.col("kind").isNotNull() & _is_valid(F.col("kind"), F.col("value"))
     return (
         matches.withColumn("end", end)
         .withColumn("kind", F.when(valid, F.col("kind")))
-        .select("row", "doc_id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "before", "after")
+        .select("row", "doc_id", "kind", (F.col("end") - F.length("value")).alias("start"), "end", "value", "text_hash")
     )
 
 
-def _context_words(values: DataFrame) -> DataFrame:
-    """Whole words beside each value, with their positions; words with digits are left to the patterns."""
+def _term(word: Column) -> Column:
+    return F.lower(F.btrim(word, F.lit(PUNCTUATION)))
 
-    def words(context: Column, offset: Column, side: str) -> Column:
-        parts = F.split(context, WHITE)
-        return F.transform(
-            parts,
-            lambda w, i: F.struct(
-                w.alias("word"),
-                (offset + F.aggregate(F.slice(parts, F.lit(1), i), F.lit(0), lambda n, p: n + F.length(p) + 1)).alias("at"),
-                # The context may cut its outermost word.
-                ((i == 0) if side == "before" else (i == F.size(parts) - 1)).alias("cut"),
-            ),
-        )
 
-    beside = F.concat(
-        words(F.col("before"), F.col("start") - F.length("before"), "before"), words(F.col("after"), F.col("end"), "after")
-    )
-    term = F.btrim("word", F.lit(PUNCTUATION))
-    return (
-        values.where("kind is not null")
-        .select(
-            "row",
-            "doc_id",
-            F.concat_ws(":", "kind", F.when(F.col("kind") == "email", F.lower("value")).otherwise(_digits(F.col("value")))).alias(
-                "entity"
-            ),
-            F.xxhash64("before", "after").alias("context"),
-            F.explode(beside).alias("w"),
-        )
-        .where("not w.cut")
-        .select("row", "doc_id", "entity", "context", "w.*")
-        .withColumn("start", F.col("at") + F.length("word") - F.length(F.ltrim("word", F.lit(PUNCTUATION))))
-        .select("row", "doc_id", "entity", "context", F.lower(term).alias("term"), "start", (F.col("start") + F.length(term)).alias("end"))
-        .where(F.col("term").rlike("^[^0-9@+]{3,}$"))
-    )
+def _own_terms(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.split(text, f"{WHITE}+"), _term))
 
 
-def disclosing_terms(docs: DataFrame, words: DataFrame) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the words that give a protected value away.
+def shared_values(values: DataFrame) -> DataFrame:
+    """``row``, ``text_hash`` and ``entity`` of values in several texts, with their number ``n_entity``.
 
-    Counts cover every document; repeated contexts (copies of a text) count once.
+    Copies of a text count once. No word can be tied to the other values.
     """
-    together = (
-        words.groupBy("entity", "term", "context")
-        .agg(F.lit(1))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"))
-        .where(F.col("n_both") >= SUPPORT)
-    )
-    # Their true size decides how Spark joins them to the words of all texts.
-    pairs = stored(together, "word-value-pairs")
-    entities = words.groupBy("entity", "context").agg(F.lit(1)).groupBy("entity").agg(F.count("*").alias("n_entity"))
-    own_words = F.array_distinct(
-        F.transform(F.split(F.lower("text"), f"{WHITE}+"), lambda w: F.btrim(w, F.lit(PUNCTUATION)))
-    )
+    own = F.when(F.col("kind") == "email", F.lower("value")).otherwise(_digits(F.col("value")))
+    held = values.where("kind is not null").select("row", "text_hash", F.concat_ws(":", "kind", own).alias("entity")).distinct()
+    texts = held.select("entity", "text_hash").distinct().groupBy("entity").agg(F.count("*").alias("n_entity"))
+    return held.join(texts.where(F.col("n_entity") >= SUPPORT), "entity")
+
+
+def disclosing_terms(docs: DataFrame, texts: DataFrame, held: DataFrame) -> DataFrame:
+    """``row`` and ``term`` of the words that give away a value of the same document.
+
+    ``held`` are the shared values and ``texts`` the documents with any. Words
+    with digits are left to the patterns.
+    """
+    total = F.lit(float(docs.count()))
+    information = F.log2(total / F.col("n_entity"))
     everywhere = (
         ids_and_texts(docs)
-        .select(F.explode(own_words).alias("term"))
-        .join(pairs.select("term").distinct(), "term", "left_semi")
+        .select(F.explode(_own_terms(F.col("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("n_term"))
+        .where((F.col("n_term") >= SUPPORT) & F.col("term").rlike("^[^0-9@+]{3,}$"))
     )
-    total = F.lit(float(docs.count()))
-    # Copies of a context make a word more frequent than its contexts; never less than them.
-    n_term = F.greatest("n_term", "n_both")
-    information = F.log2(total / F.col("n_entity"))
-    shared = F.log2(total * F.col("n_both") / (n_term * F.col("n_entity")))
+    # A word this frequent discloses no value, even if it is in every text that holds the value.
+    rare = F.log2(total / F.col("n_term")) >= DISCLOSURE * information
+    most = held.agg(F.max("n_entity").alias("n_entity"))
+    known = everywhere.join(F.broadcast(most), rare).drop("n_entity")
+    beside = texts.select("row", F.explode(_own_terms(F.col("text"))).alias("term")).join(known, "term")
+    pairs = stored(beside.join(held, "row").where(rare & (information > 0)), "word-value-pairs")
+    shared = F.log2(total * F.col("n_both") / (F.col("n_term") * F.col("n_entity")))
+    together = (
+        pairs.select("entity", "term", "n_entity", "n_term", "text_hash")
+        .distinct()
+        .groupBy("entity", "term", "n_entity", "n_term")
+        .agg(F.count("*").alias("n_both"))
+        .where((F.col("n_both") >= SUPPORT) & (shared >= DISCLOSURE * information))
+    )
+    return pairs.join(together, ["entity", "term"], "left_semi").select("row", "term").distinct()
+
+
+def find_terms(docs: DataFrame, values: DataFrame) -> DataFrame:
+    """Each place of a word that discloses a value of its document: ``row``, ``doc_id``, ``start``, ``end``."""
+    held = stored(shared_values(values), "shared-values")
+    texts = stored(_numbered(docs).join(held.select("row").distinct(), "row", "left_semi"), "texts-with-shared-values")
+    terms = disclosing_terms(docs, texts, held).groupBy("row").agg(F.collect_set("term").alias("terms"))
+    words = texts.join(terms, "row").select("row", "doc_id", "terms", F.posexplode(F.split("text", WHITE)).alias("i", "word"))
+    bare = F.ltrim("word", F.lit(PUNCTUATION))
+    words = words.select(
+        "row",
+        "doc_id",
+        "i",
+        F.array_contains("terms", _term(F.col("word"))).alias("discloses"),
+        (F.length("word") + 1).alias("step"),
+        F.length(bare).alias("from_end"),
+        F.length(F.btrim("word", F.lit(PUNCTUATION))).alias("size"),
+    )
+    so_far = Window.partitionBy("row").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    start = F.col("next") - 1 - F.col("from_end")
     return (
-        pairs.join(everywhere, "term")
-        .join(entities, "entity")
-        .select("entity", "term", F.when(information > 0, shared / information).otherwise(F.lit(0.0)).alias("disclosure"))
-        .where(F.col("disclosure") >= DISCLOSURE)
+        words.withColumn("next", F.sum("step").over(so_far))
+        .where("discloses")
+        .select("row", "doc_id", start.alias("start"), (start + F.col("size")).alias("end"))
     )
 
 
@@ -183,13 +185,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: ``row``, ``doc_id`` and ``spans``, an array of (rank of kind, kind, start, end).
 
     Spans come by kind in the order of ``KINDS``, then by start. Empty and
-    null texts have none; repeated rows are reported each.
+    null texts have none; repeated rows are reported each. ``docs`` must be a
+    stored table: rows are matched by position.
     """
     values = stored(find_values(docs), "personal-values")
-    words = _context_words(values)
-    terms = words.join(disclosing_terms(docs, words), ["entity", "term"]).select(
-        "row", "doc_id", F.lit("term").alias("kind"), "start", "end"
-    )
+    terms = find_terms(docs, values).withColumn("kind", F.lit("term"))
     rank = F.array_position(F.array(*[F.lit(k) for k in KINDS]), F.col("kind"))
     return (
         values.select("row", "doc_id", "kind", "start", "end")

@@ -124,6 +124,17 @@ def test_disclosing_words_are_generalised(table):
     assert cleaned[9] == "they wrote today"
 
 
+def test_disclosing_words_are_generalised_everywhere(table):
+    # The name, the address and the numbers are made up for the test.
+    far = " ".join(PROSE * 2)
+    rows = [(i, f"Zebedee zeb@mail.example {far} 12 {w}é (Zebedee), {far} zebedee") for i, w in enumerate(PROSE[:6])]
+    rows += [(10, "Zeb@mail.example Zebedee"), (11, "zeb@mail.example")] + [(i, far) for i in range(20, 200)]
+    cleaned = {r.doc_id: r.text for r in privacy.sanitise(table(rows)).collect()}
+    assert cleaned[0] == f"[TERM] [EMAIL] {far} 12 theé ([TERM]), {far} [TERM]"
+    assert cleaned[10] == "[EMAIL] [TERM]"
+    assert cleaned[11] == "[EMAIL]" and cleaned[20] == far
+
+
 def test_fingerprints_estimate_resemblance(table, odd_rows):
     rows = fingerprints.with_next_document(table(odd_rows)).collect()
     texts = dict(odd_rows)
