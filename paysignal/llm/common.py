@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +25,14 @@ def labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
 
 
+def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet")
+
+
+def benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and the whole ``text``, a null text as an empty one."""
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
@@ -33,12 +44,26 @@ def without_white(text: Column) -> Column:
     return text
 
 
-_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Translates A-Z to lower case and leaves all other bytes.
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
 def words(text: str) -> list[bytes]:
     """A text's words, with A-Z in lower case."""
-    return text.encode().translate(_LOWER).split()
+    return text.encode().translate(LOWER).split()
+
+
+def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch that hold at most ``limit`` bytes of a text column, or one row; none for an empty batch."""
+    sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+    start = total = 0
+    for i, size in enumerate(sizes.tolist()):
+        if i > start and total + size > limit:
+            yield batch.slice(start, i - start)
+            start, total = i, 0
+        total += size
+    if batch.num_rows:
+        yield batch.slice(start)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

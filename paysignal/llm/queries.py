@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paysignal.llm import exact_dedup, fingerprints, jaccard_join, language_model, mixing, packing, privacy, quality, suffix_dedup, toxicity
-from paysignal.llm.common import documents, id_remainder, labelled_sample, labels
+from paysignal.llm import (
+    exact_dedup,
+    fingerprints,
+    importance,
+    jaccard_join,
+    language_model,
+    mixing,
+    packing,
+    page_text,
+    periodic_runs,
+    privacy,
+    quality,
+    suffix_dedup,
+    toxicity,
+)
+from paysignal.llm.common import benchmark, documents, id_remainder, labelled_sample, labels, pages
 
 #: Probability from which a text counts as toxic.
 TOXIC = 0.7
@@ -113,3 +127,29 @@ def remove_repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes or more from elsewhere, and what is left."""
     cleaned = suffix_dedup.remove_repeats(documents(spark, tables_dir))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def extract_page_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page, without what surrounds it."""
+    found = page_text.extract(pages(spark, tables_dir), page_text.fit())
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def collapse_runs(docs: DataFrame) -> DataFrame:
+    """How often each document repeats itself in a row, its strongest run, and digests of all runs and of what is left."""
+    found = periodic_runs.periodic_runs(docs)
+    line = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "strongest.*",
+        F.floor(F.col("strongest.length") * 1000 / F.col("strongest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def draw_towards_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tenth of the documents is drawn to resemble the benchmark texts, and every document's weight."""
+    drawn = importance.resample(documents(spark, tables_dir), benchmark(spark, tables_dir))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
