@@ -19,6 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORD = r"(?U)[^\s\x1c-\x1f]+"
+# Tokens are cut at Unicode white space only, without the four separators.
+TOKEN = r"(?U)\S+"
 EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
 LOWER = r"\p{IsLowercase}"
 UPPER = r"\p{IsUppercase}"
@@ -137,7 +139,7 @@ def strip_escapes_and_digits(text: Column) -> Column:
 
 def raw_tokens(text: Column) -> Column:
     """Lower-cased white-space-separated tokens of the text, punctuation kept."""
-    return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(WORD), 0)
+    return F.regexp_extract_all(F.lower(text_or_empty(text)), F.lit(TOKEN), 0)
 
 
 def strip_punct(tok: Column) -> Column:

@@ -1,10 +1,8 @@
 """Per-payment and per-description text features.
 
-Transaction features are computed row by row with native expressions, so the
-payments flow straight from the scan into the relationship aggregation without
-an extra shuffle. Queries that report per description first reduce the feed to
-its distinct texts (one small shuffle with map-side combining) and score each
-text once.
+Surface features are native expressions on each row. Sentiment, toxicity and
+emotion are scored once for each distinct text (one shuffle of the texts with
+map-side combining), because descriptions repeat heavily.
 """
 
 from __future__ import annotations
@@ -13,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysignal.functions.text import strip_escapes_and_digits, surface_features
-from paysignal.operators.scorers import SentimentScorer, TermWeightScorer, TextScorers
+from paysignal.operators.scorers import SentimentScorer, TermWeightScorer, TextScorer
 from paysignal.schema import EMOTIONS, SURFACE_FEATURES, TOXICITY_CLASSES
 
 TRANSACTION_FEATURE_COLUMNS = (
@@ -30,41 +28,15 @@ def with_surface_features(df: DataFrame, text_col: str = "tx_description", compa
     return df.withColumns(surface_features(F.col(text_col), compat=compat))
 
 
-TEXT_FEATURE_COLUMNS = SURFACE_FEATURES + ["neg", "compound"] + TOXICITY_CLASSES + EMOTIONS
-
-
-def score_texts(texts: DataFrame, scorers: TextScorers, text_col: str = "tx_description", compat: bool = False) -> DataFrame:
-    """All text-derived features of each row of ``texts`` (one row per text in, one out)."""
-    out = with_surface_features(texts, text_col, compat=compat)
-    out = scorers.sentiment.expand(out, text_col)
-    return scorers.terms.expand(out, text_col, keep_label=True)
-
-
-def transaction_features(
-    clean: DataFrame, scorers: TextScorers, compat: bool = False, distinct_texts: bool = False
-) -> DataFrame:
+def transaction_features(clean: DataFrame, scorers: TextScorer, compat: bool = False) -> DataFrame:
     """Surface, sentiment, toxicity and emotion features for every clean payment.
 
-    Every feature is a pure function of the description, so identical texts
-    get identical features. By default each row is scored in place with
-    native expressions: no join and no shuffle of the payments, and CPU that
-    grows linearly with the rows, whatever the number of distinct texts.
-
-    With ``distinct_texts=True`` each distinct text is scored once and the
-    scores are joined back on the text. That saves scoring work when texts
-    repeat heavily, but adds a join that later projections cannot prune (AQE
-    broadcasts the scored texts when their measured size is small, otherwise
-    it shuffles the payments), so it pays only when the scorers are costly.
+    Every feature is a pure function of the description. Surface features are
+    computed in place. Scores are computed once for each distinct text and
+    joined back; a caller that reads none of them pays for no join.
     """
     base = clean.select("txn_id", "sender_id", "receiver_id", "tx_date", "year_month", "amount", "tx_description")
-    if distinct_texts:
-        texts = clean.select("tx_description").distinct()
-        scored = score_texts(texts, scorers, compat=compat).select("tx_description", *TEXT_FEATURE_COLUMNS)
-        out = base.join(scored, "tx_description", "inner")
-    else:
-        out = with_surface_features(base, compat=compat)
-        out = scorers.sentiment.expand(out, "tx_description")
-        out = scorers.terms.expand(out, "tx_description", keep_label=False)
+    out = scorers.expand(with_surface_features(base, compat=compat), "tx_description")
     return out.withColumn("num_trans", F.lit(1)).select(*TRANSACTION_FEATURE_COLUMNS)
 
 
@@ -84,26 +56,21 @@ def processed_descriptions(raw: DataFrame) -> DataFrame:
 
 
 def lexicon_sentiment(raw: DataFrame, scorer: SentimentScorer) -> DataFrame:
-    return scorer.expand(distinct_descriptions(raw), "tx_description")
+    return scorer.score(raw, "tx_description")
 
 
 def toxicity_scores(raw: DataFrame, scorer: TermWeightScorer) -> DataFrame:
-    scored = scorer.expand(distinct_descriptions(raw), "tx_description")
-    return scored.select("tx_description", *scorer.toxicity)
+    return scorer.score(raw, "tx_description").select("tx_description", *scorer.toxicity)
 
 
 def emotion_labels(raw: DataFrame, scorer: TermWeightScorer) -> DataFrame:
-    scored = scorer.expand(distinct_descriptions(raw), "tx_description")
-    return scored.select("tx_description", "emotion", *scorer.emotions)
+    return scorer.score(raw, "tx_description").select("tx_description", "emotion", *scorer.emotions)
 
 
-def distinct_description_scores(raw: DataFrame, scorers: TextScorers) -> DataFrame:
+def distinct_description_scores(raw: DataFrame, scorers: TextScorer) -> DataFrame:
     """Every distinct description scored once by all scorers, with its row count in the feed."""
-    texts = distinct_descriptions(raw, count_col="payments")
-    out = with_surface_features(texts)
-    out = scorers.sentiment.expand(out, "tx_description")
-    out = scorers.terms.expand(out, "tx_description", keep_label=True)
-    return out.select(
+    texts = with_surface_features(distinct_descriptions(raw, count_col="payments"))
+    return scorers.expand(texts, "tx_description").select(
         "tx_description",
         "payments",
         *SURFACE_FEATURES,

@@ -17,11 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysignal.operators.scorers import collect_bounded
 from paysignal.schema import INTERCEPT
 
-MAX_MODEL_FEATURES = 100_000
-
 
 @dataclass
 class LogisticModel:
@@ -33,11 +30,8 @@ class LogisticModel:
 
     @classmethod
     def from_table(cls, model_coefs: DataFrame, name: str) -> "LogisticModel":
-        rows = collect_bounded(
-            model_coefs.filter(F.col("model") == F.lit(name)).select("feature", "weight").distinct(),
-            MAX_MODEL_FEATURES,
-            f"coefficients of model {name}",
-        )
+        # One row per column of the feature matrix.
+        rows = model_coefs.filter(F.col("model") == F.lit(name)).select("feature", "weight").distinct().collect()
         if not rows:
             raise ValueError(f"no coefficients for model {name!r}")
         weights = {r["feature"]: float(r["weight"]) for r in rows}

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysignal.operators.scorers import collect_bounded
 from paysignal.schema import EDGE_FEATURES, PAIR_MONTH, RATE_FEATURES, SCALED_FEATURES
 
 
@@ -67,7 +66,8 @@ def scale_with_saved_bounds(rated: DataFrame, bounds: DataFrame) -> DataFrame:
 
     Fails, naming them, when features have no bounds row.
     """
-    rows = collect_bounded(bounds.select("feature", "min_value", "max_value"), 100_000, "bounds table")
+    wanted = bounds.where(F.col("feature").isin(SCALED_FEATURES)).groupBy("feature")
+    rows = wanted.agg(F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value")).collect()
     found = {
         r["feature"]: (r["min_value"], r["max_value"])
         for r in rows

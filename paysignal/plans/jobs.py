@@ -22,6 +22,7 @@ from paysignal.operators import labels as L
 from paysignal.operators import model as M
 from paysignal.operators import panel as P
 from paysignal.operators import sketches as K
+from paysignal.operators.rule_sentiment import RuleSentimentScorer
 from paysignal.operators.scaling import emotion_rates as rate_emotions
 from paysignal.operators.scorers import SentimentScorer, TermWeightScorer, TextScorers
 from paysignal.plans.pipeline import LONG_LAG, SHORT_LAG, RelationshipPipeline, backfill_scores
@@ -591,11 +592,9 @@ def segment_run_together_words(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def rule_based_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct description scored by the lexicon with negation, booster, emphasis and contrast rules."""
-    from paysignal.operators.rule_sentiment import rule_based_sentiment as score
-
+    """Each distinct description scored by the lexicon under the phrase rules of ``sentiment_rules``."""
     t = _tables(spark, tables_dir)
-    return score(X.distinct_descriptions(t.payments), SentimentScorer.from_table(t.sentiment_lexicon))
+    return RuleSentimentScorer.from_tables(t.sentiment_lexicon, t.sentiment_rules).score(t.payments, "tx_description")
 
 
 # ---------------------------------------------------------------- abuse patterns

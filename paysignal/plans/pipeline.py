@@ -30,7 +30,7 @@ from paysignal.operators import panel as P
 from paysignal.operators.features import transaction_features
 from paysignal.operators.model import LogisticModel, ranked_order
 from paysignal.operators.scaling import emotion_rates, scale_edge_months, scale_with_saved_bounds, scaling_bounds
-from paysignal.operators.scorers import TextScorers
+from paysignal.operators.scorers import TextScorer
 from paysignal.schema import PAIR, matrix_features
 from paysignal.sources.sinks import overwrite_partitions, write_predictions_csv, write_table
 
@@ -83,7 +83,7 @@ class RelationshipPipeline:
 
     spark: SparkSession
     raw: DataFrame
-    scorers: TextScorers
+    scorers: TextScorer
     store: str
     approx_percentiles: bool = False
     _clean: DataFrame | None = field(default=None, init=False, repr=False)
@@ -203,7 +203,7 @@ def backfill_scores(
 
     spark = pipe.spark
     rows = pipe.clean().agg(F.count(F.lit(1)), F.sum(F.xxhash64(*I.CLEAN_COLUMNS).cast("decimal(38,0)"))).first()
-    settings = json.dumps([asdict(pipe.scorers), asdict(model), lag, pipe.approx_percentiles], sort_keys=True)
+    settings = json.dumps([pipe.scorers.digest(), asdict(model), lag, pipe.approx_percentiles], sort_keys=True)
     out_path = f"{out_path}/{hashlib.sha256(f'{tuple(rows)} {settings}'.encode()).hexdigest()[:16]}"
     months = pipe.valid_score_months(lag)
     done = {int(v) for v in list_partition_values(spark, out_path, "year_month") if v.isdigit()}
@@ -223,7 +223,7 @@ def backfill_scores(
 def transform(
     spark: SparkSession,
     payments: DataFrame,
-    scorers: TextScorers,
+    scorers: TextScorer,
     store: str,
     score_year: int | None = None,
     score_month: int | None = None,

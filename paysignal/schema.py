@@ -49,6 +49,17 @@ SENTIMENT_LEXICON = T.StructType(
     [T.StructField("token", T.StringType()), T.StructField("valence", T.DoubleType())]
 )
 
+SENTIMENT_RULES = T.StructType(
+    [
+        T.StructField("phrase", T.StringType()),
+        T.StructField("rule", T.StringType()),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("reach", T.IntegerType()),
+    ]
+)
+
+TEXT_MODELS = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
+
 CLASS_WEIGHTS = T.StructType(
     [
         T.StructField("token", T.StringType()),

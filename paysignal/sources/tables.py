@@ -80,6 +80,14 @@ class Tables:
     def sentiment_lexicon(self) -> DataFrame:
         return read_parquet(self.spark, self.path("sentiment_lexicon"), S.SENTIMENT_LEXICON)
 
+    @property
+    def sentiment_rules(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("sentiment_rules"), S.SENTIMENT_RULES)
+
+    @property
+    def text_models(self) -> DataFrame:
+        return read_parquet(self.spark, self.path("text_models"), S.TEXT_MODELS)
+
     @property
     def class_weights(self) -> DataFrame:
         return read_parquet(self.spark, self.path("class_weights"), S.CLASS_WEIGHTS)

@@ -93,7 +93,7 @@ def toxic_alert_stream(
             return
         ids = result.changed.select("txn_id")
         current = store.clean().filter(F.col("year_month").isin(result.months)).join(ids, "txn_id", "left_semi")
-        scored = scorer.expand(current, "tx_description", keep_label=False)
+        scored = scorer.expand(current, "tx_description")
         fresh = scored.filter(F.col("toxicity") >= threshold).select(
             "txn_id", "sender_id", "receiver_id", "tx_date", "tx_description", "toxicity"
         )

@@ -202,7 +202,7 @@ def py_sentiment(text: str) -> tuple[float, float]:
 
 
 def test_lexicon_sentiment(spark):
-    scorer = SentimentScorer(dict(LEXICON))
+    scorer = SentimentScorer.from_table(spark.createDataFrame(list(LEXICON.items()), "token string, valence double"))
     texts = ["I LOVE you :)", "stop! no no", "", "ok, whatever", "hate... love", "nothing here", ":)!"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     got = {r["i"]: (r["neg"], r["compound"]) for r in scorer.expand(df, "t").collect()}
@@ -257,17 +257,13 @@ def test_term_weight_scorer(spark):
         assert out[i][best] == 1
 
 
-def test_scorer_size_bound(spark):
-    from paysignal.operators import scorers
-
-    big = spark.range(10).selectExpr("cast(id as string) as token", "1.0 as valence")
-    old = scorers.MAX_SCORER_ROWS
-    scorers.MAX_SCORER_ROWS = 5
-    try:
-        with pytest.raises(ValueError):
-            SentimentScorer.from_table(big)
-    finally:
-        scorers.MAX_SCORER_ROWS = old
+def test_scores_do_not_depend_on_the_size_of_the_table(spark):
+    rows = spark.createDataFrame(list(LEXICON.items()), "token string, valence double")
+    more = rows.union(spark.range(300_000).selectExpr("concat('unused', id)", "1.0D"))
+    texts = spark.createDataFrame([(t,) for t in ["good day", "bad :)", "", "unused7"]], "t string")
+    few, many = ({r["t"]: r["compound"] for r in SentimentScorer.from_table(table).score(texts, "t").collect()} for table in (rows, more))
+    assert few.pop("unused7") == 0 < many.pop("unused7")
+    assert few == many
 
 
 def test_escapes_that_name_no_character_stay(spark):
