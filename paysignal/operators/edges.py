@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysignal.schema import (
     EDGE_FEATURES,
@@ -119,3 +120,35 @@ def edge_month_features(features: DataFrame, approx_percentiles: bool = False) -
     )
     cadence = edge_month_cadence(features)
     return main.join(cadence, PAIR_MONTH, "inner").select(*PAIR_MONTH, *EDGE_FEATURES)
+
+
+AGGREGATES = {
+    "mean": F.avg,
+    "min": F.min,
+    "max": F.max,
+    "median": lambda c: F.percentile(c, F.lit(0.5)),
+    "sum": F.sum,
+    "percentile": lambda c: F.percentile(c, F.lit(PERCENTILE)),
+}
+
+
+def aggregate_columns(payments: DataFrame, wanted: dict[str, list[str] | None]) -> DataFrame:
+    """Per relationship-month, the aggregates that ``wanted`` lists for numeric columns of the payments.
+
+    A column without a list gets the mean; nulls count as 0. Result columns are
+    named ``<column>_<aggregate>`` and are doubles. Fails, naming them, for
+    unknown aggregates and for columns that are missing or not numeric.
+    """
+    types = {f.name: f.dataType for f in payments.schema.fields}
+    if unknown := [c for c in wanted if c not in types]:
+        raise ValueError(f"payments have no columns {unknown}")
+    if texts := [c for c in wanted if not isinstance(types[c], T.NumericType)]:
+        raise ValueError(f"columns are not numeric: {texts}")
+    if unknown := sorted({a for names in wanted.values() for a in names or [] if a not in AGGREGATES}):
+        raise ValueError(f"unknown aggregates {unknown}; there are {list(AGGREGATES)}")
+    columns = [
+        AGGREGATES[name](F.coalesce(F.col(c).cast("double"), F.lit(0.0))).alias(f"{c}_{name}")
+        for c, names in wanted.items()
+        for name in names or ["mean"]
+    ]
+    return payments.groupBy(*PAIR_MONTH).agg(*columns)

@@ -17,7 +17,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paysignal.schema import INTERCEPT
+from paysignal.schema import INTERCEPT, PAIR
+
+# Contributions to a score up to this size are rounding errors.
+LEAST_CONTRIBUTION = 1e-9
 
 
 @dataclass
@@ -219,6 +222,59 @@ def evaluate(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def evaluate_by(scored: DataFrame, key: str, threshold: float = 0.5) -> DataFrame:
+    """Precision, recall, F1 and ROC AUC for each value of ``key``, all from one pass over the ordered scores."""
+    is_positive, is_negative = F.col("label") == 1, F.col("label") == 0
+    found = F.col("probability_abuse") >= threshold
+    totals = scored.groupBy(key).agg(
+        *[F.count_if(c).cast("double").alias(n) for n, c in (("P", is_positive), ("N", is_negative), ("tp", is_positive & found), ("fp", is_negative & found))]
+    )
+    # One row per value of the key; counts run on from one value to the next.
+    before = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("_before", F.coalesce(F.sum("N").over(before), F.lit(0.0)))
+    scores = scored.groupBy(key, F.col("probability_abuse").alias("score")).agg(
+        F.count_if(is_positive).cast("double").alias("pos"), F.count_if(is_negative).cast("double").alias("neg")
+    )
+    ordered = running_sums(scores, [F.col(key).asc(), F.col("score").desc()], ["neg"]).join(F.broadcast(totals), key)
+    below = F.col("N") - (F.col("run_neg") - F.col("_before")) + F.col("neg") / 2
+    wins = ordered.groupBy(key).agg(F.sum(F.col("pos") * below).alias("_wins"))
+    precision = _safe_div(F.col("tp"), F.col("tp") + F.col("fp"))
+    recall = _safe_div(F.col("tp"), F.col("P"))
+    return totals.join(wins, key).select(
+        key,
+        precision.alias("precision"),
+        recall.alias("recall"),
+        _safe_div(2 * precision * recall, precision + recall).alias("f1"),
+        _safe_div(F.col("_wins"), F.col("P") * F.col("N")).alias("roc_auc"),
+    )
+
+
+def explain_scores(model: LogisticModel, matrix: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` features that raise each relationship's log-odds most above the mean of the matrix.
+
+    A contribution is a feature's weight times how far its value lies above the
+    mean; all of them add up to the log-odds less their mean. Only positive ones
+    are given, so a relationship may have fewer than ``k`` rows, or none.
+    """
+    scored = matrix.select(*PAIR, model.probability().alias("probability_abuse"), *model.features)
+    means = matrix.agg(*[F.avg(f).alias(f"_mean_{f}") for f in model.features])
+
+    def reason(f: str) -> Column:
+        part = F.lit(model.weights[f]) * (F.col(f) - F.col(f"_mean_{f}"))
+        return F.struct((-part).alias("less"), F.lit(f).alias("feature"), F.col(f).alias("value"))
+
+    reasons = F.filter(F.array(*map(reason, model.features)), lambda r: r.less < -LEAST_CONTRIBUTION)
+    best = scored.crossJoin(F.broadcast(means)).select(*PAIR, "probability_abuse", F.posexplode(F.slice(F.array_sort(reasons), 1, k)))
+    return best.select(
+        *PAIR,
+        (F.col("pos") + 1).alias("rank"),
+        "col.feature",
+        "col.value",
+        (-F.col("col.less")).alias("contribution"),
+        "probability_abuse",
+    )
+
+
 def choose_threshold_max_f1(scored: DataFrame) -> DataFrame:
     """The distinct score that, used as threshold (>=), gives the highest F1; ties to the higher one."""
     table = _score_table(scored)
@@ -258,6 +314,13 @@ def train_logistic(
     return Pipeline(stages=[assembler, lr]).fit(train.withColumn(label, F.col(label).cast("double")))
 
 
+def require_trained_features(model, columns: list[str]) -> None:
+    """Fail, naming them, when ``columns`` lack features that the fitted model reads."""
+    missing = sorted(set(model.stages[0].getInputCols()) - set(columns))
+    if missing:
+        raise ValueError(f"feature matrix lacks {len(missing)} features of the trained model: {missing}")
+
+
 def predict_logistic(model, rows: DataFrame, keys: list[str]) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 

@@ -9,12 +9,14 @@ sub-folder per job and input, with overwrite semantics so reruns are safe.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysignal.operators import activity as A
+from paysignal.operators import cases as C
 from paysignal.operators import edges as E
 from paysignal.operators import features as X
 from paysignal.operators import ingest as I
@@ -22,13 +24,17 @@ from paysignal.operators import labels as L
 from paysignal.operators import model as M
 from paysignal.operators import panel as P
 from paysignal.operators import sketches as K
+from paysignal.operators.drift import feature_drift
+from paysignal.operators.model_scorers import PretrainedScorer
 from paysignal.operators.rule_sentiment import RuleSentimentScorer
 from paysignal.operators.scaling import emotion_rates as rate_emotions
 from paysignal.operators.scorers import SentimentScorer, TermWeightScorer, TextScorers
+from paysignal.plans.backtest import backtest
+from paysignal.plans.periods import score_period
 from paysignal.plans.pipeline import LONG_LAG, SHORT_LAG, RelationshipPipeline, backfill_scores
 from paysignal.schema import PAIR, PAIR_MONTH, RATE_FEATURES, matrix_features
 from paysignal.session import source_tag, work_path
-from paysignal.sources.sinks import write_predictions_csv, write_table
+from paysignal.sources.sinks import is_committed, stored, write_messages_csv, write_predictions_csv, write_table
 from paysignal.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -359,9 +365,48 @@ def backfill_monthly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill_scores(pipe, model, f"{pipe.store}/scores")
 
 
+def score_custom_period(spark: SparkSession, tables_dir: str, last_day: dt.date | None = None, days: int = 30) -> DataFrame:
+    """Ranked long-model probabilities for the ``days`` days up to ``last_day``, also written as CSV."""
+    t = _tables(spark, tables_dir)
+    pipe = _pipeline(spark, tables_dir, "score_custom_period")
+    model = M.LogisticModel.from_table(t.model_coefs, "long")
+    ranked = score_period(pipe.clean(), _scorers(t), model, pipe.store, last_day, days)
+    write_predictions_csv(ranked, f"{pipe.store}/predictions")
+    return ranked
+
+
+def explain_relationship_scores(spark: SparkSession, tables_dir: str, score_ym: int | None = None, k: int = 5) -> DataFrame:
+    """The features that raise each relationship's long-model score most above that month's mean."""
+    _, _, matrix = _matrix_job(spark, tables_dir, "explain_relationship_scores", LONG_LAG, score_ym)
+    model = M.LogisticModel.from_table(_tables(spark, tables_dir).model_coefs, "long")
+    model.require_features(matrix.columns)
+    return M.explain_scores(model, stored(matrix, "matrix"), k)
+
+
+def build_case_files(spark: SparkSession, tables_dir: str, score_ym: int | None = None, threshold: float = 0.5) -> DataFrame:
+    """The messages of every flagged relationship in time order, also written as CSV for the reviewers."""
+    t = _tables(spark, tables_dir)
+    pipe = _pipeline(spark, tables_dir, "build_case_files")
+    ym = score_ym or pipe.score_month()
+    scores = pipe.scores(M.LogisticModel.from_table(t.model_coefs, "long"), ym, LONG_LAG)
+    cases = stored(C.case_files(pipe.clean(), scores, TermWeightScorer.from_table(t.class_weights), ym, threshold), "case-files")
+    write_messages_csv(cases, f"{pipe.store}/case_files_{ym}")
+    return cases
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's distribution of every relationship feature lies from that of all earlier months."""
+    return feature_drift(stored(_pipeline(spark, tables_dir, "feature_drift_report").scaled(), "scaled"))
+
+
 # ---------------------------------------------------------------- labels and training
 
 
+def link_related_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of customers whose relationships labelled abusive hang together."""
+    return C.link_related_cases(L.resolve_labels(_tables(spark, tables_dir).abuse_labels))
+
+
 def resolve_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current label per reviewed relationship-month."""
     return L.resolve_labels(_tables(spark, tables_dir).abuse_labels)
@@ -410,6 +455,31 @@ def train_abuse_classifier(spark: SparkSession, tables_dir: str, train_until: in
     return pred
 
 
+def score_with_trained_model(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
+    """Ranked probabilities of the score month from the classifier that training saved, also written as CSV.
+
+    Trains it first if there is none.
+    """
+    from pyspark.ml import PipelineModel
+
+    saved = f"{_store(spark, 'train_abuse_classifier', tables_dir)}/model"
+    if not is_committed(spark, f"{saved}/metadata"):
+        train_abuse_classifier(spark, tables_dir)
+    model = PipelineModel.load(saved)
+    pipe, ym, matrix = _matrix_job(spark, tables_dir, "score_with_trained_model", LONG_LAG, score_ym)
+    M.require_trained_features(model, matrix.columns)
+    scored = M.predict_logistic(model, matrix, PAIR).withColumn("probability_non_abuse", 1 - F.col("probability_abuse"))
+    ranked = stored(scored.select(*PAIR, "probability_non_abuse", "probability_abuse"), "trained-scores").orderBy(*M.ranked_order())
+    write_predictions_csv(ranked, f"{pipe.store}/predictions_{ym}")
+    return ranked
+
+
+def backtest_monthly_retraining(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test results of one classifier per month, each trained on the reviews known when its month began."""
+    pipe = _pipeline(spark, tables_dir, "backtest_monthly_retraining")
+    return backtest(pipe, _tables(spark, tables_dir).abuse_labels)
+
+
 def _scored_labels(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
     scores = backfill_monthly_scores(spark, tables_dir)
@@ -597,6 +667,12 @@ def rule_based_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RuleSentimentScorer.from_tables(t.sentiment_lexicon, t.sentiment_rules).score(t.payments, "tx_description")
 
 
+def model_text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct description's toxicity probabilities and emotion from the pretrained classifiers."""
+    t = _tables(spark, tables_dir)
+    return PretrainedScorer(t.text_models, t.word_freq).score(t.payments, "tx_description")
+
+
 # ---------------------------------------------------------------- abuse patterns
 
 

@@ -43,13 +43,13 @@ SCORES_SCHEMA = (
 )
 
 
-def ingest_payments(raw: DataFrame, out_dir: str) -> tuple[str, str]:
+def ingest_payments(raw: DataFrame, out_dir: str, versioned: bool = True) -> tuple[str, str]:
     """Write clean payments (partitioned by ``year_month``) and the quarantine; return their paths.
 
     The current versions are computed once (one shuffle on ``txn_id``) and
-    persisted for the two writes.
+    persisted for the two writes. Unless ``versioned``, every row is a payment.
     """
-    current = I.latest_versions(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    current = (I.latest_versions(raw) if versioned else raw).persist(StorageLevel.MEMORY_AND_DISK)
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
     try:
         write_table(I.clean_rows(current), clean_path, ["year_month"])
@@ -77,8 +77,8 @@ def read_edge_months(spark: SparkSession, path: str) -> DataFrame:
 class RelationshipPipeline:
     """Stored stages of one payment feed under ``store``.
 
-    ``raw`` is the payment feed; ``scorers`` are the text scorers built from the
-    lexicon and term-weight tables.
+    ``raw`` is the payment feed, ``scorers`` give its texts their features.
+    Unless ``versioned``, every row of the feed is a payment of its own.
     """
 
     spark: SparkSession
@@ -86,6 +86,7 @@ class RelationshipPipeline:
     scorers: TextScorer
     store: str
     approx_percentiles: bool = False
+    versioned: bool = True
     _clean: DataFrame | None = field(default=None, init=False, repr=False)
     _edges: DataFrame | None = field(default=None, init=False, repr=False)
 
@@ -99,7 +100,7 @@ class RelationshipPipeline:
 
     def clean(self) -> DataFrame:
         if self._clean is None:
-            ingest_payments(self.raw, self.store)
+            ingest_payments(self.raw, self.store, self.versioned)
             self._clean = read_clean(self.spark, self.clean_path)
         return self._clean
 

@@ -7,8 +7,12 @@ of the same job replaces exactly what the failed attempt would have written.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paysignal.session import work_path
+
 
 def write_predictions_csv(df: DataFrame, path: str) -> None:
     """Write ranked predictions as CSV with a header, keeping the frame's order.
@@ -19,6 +23,23 @@ def write_predictions_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
+def write_messages_csv(df: DataFrame, path: str) -> None:
+    """Write rows with free text as CSV with a header; every field is quoted and texts stay as they are."""
+    options = {"quoteAll": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.csv(path, mode="overwrite", header=True, quote='"', escape='"', **options)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Cuts lineage, so that a lost executor costs no recomputation, and gives
+    the optimizer the true size of the result.
+    """
+    path = work_path(df.sparkSession, "stages", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a whole Parquet table."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -24,33 +24,29 @@ def read_payments(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_payments_csv(spark: SparkSession, path: str, timestamp_format: str | None = None) -> DataFrame:
-    """Payments from CSV files with a header and quoted fields.
+    """Payments from CSV files with a header and quoted fields, one payment per row.
 
-    Amounts stay text (they may carry thousands commas) and are parsed later.
-    ``txn_id`` and ``loaded_at`` are optional in CSV input: a missing id is
-    generated and a missing load time is the read time.
+    Customer ids are text and compared exactly. Texts may hold anything, line
+    breaks and quotes included, so one file is read by one task; spread a large
+    feed over several files. Amounts stay text (they may carry thousands commas)
+    and are parsed later. Rows have no payment id or load time.
     """
-    reader = spark.read.option("header", True).option("quote", '"').option("escape", '"')
-    raw = reader.csv(path)
-    cols = set(raw.columns)
+    # Named rather than detected, because line ends within texts are then left as they are.
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header[0].endswith("\r") else "\n"
+    raw = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=True, lineSep=line_end)
     if timestamp_format:
         tx_date = F.to_timestamp_ntz(F.col("tx_date"), F.lit(timestamp_format))
     else:
         tx_date = F.col("tx_date").try_cast("timestamp_ntz")
-    txn_id = F.col("txn_id").cast("bigint") if "txn_id" in cols else F.monotonically_increasing_id()
-    loaded = (
-        F.col("loaded_at").try_cast("timestamp_ntz")
-        if "loaded_at" in cols
-        else F.localtimestamp()
-    )
     return raw.select(
-        txn_id.alias("txn_id"),
-        F.col("tx_description").cast("string").alias("tx_description"),
-        F.col("sender_id").try_cast("bigint").alias("sender_id"),
-        F.col("receiver_id").try_cast("bigint").alias("receiver_id"),
+        F.lit(None).cast("bigint").alias("txn_id"),
+        "tx_description",
+        "sender_id",
+        "receiver_id",
         tx_date.alias("tx_date"),
-        F.col("amount").cast("string").alias("amount"),
-        loaded.alias("loaded_at"),
+        "amount",
+        F.lit(None).cast("timestamp_ntz").alias("loaded_at"),
     )
 
 
