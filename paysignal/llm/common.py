@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paysignal.session import work_path
+from paysignal.sources.sinks import stored
 
 #: The characters that separate words, as a regular-expression class.
 WHITE = r"[\x20\x09-\x0D]"
@@ -66,15 +65,19 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 1 << 20) -> Iterator
         yield batch.slice(start)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared work folder and read it back.
+def numbered(docs: DataFrame, name: str) -> DataFrame:
+    """``docs`` with the number of each row as ``name``, the same in every scan of the same files.
 
-    Cuts lineage, so that a lost executor costs no recomputation, and gives
-    the optimizer the true size of the result.
+    A row is named by its file and its place there. Numbers that Spark deals out
+    while it reads depend on how it splits the files, which changes with the
+    executors at hand. ``docs`` must be a stored table, or columns and filters of one.
     """
-    path = work_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    file = F.col("_metadata.file_path")
+    files = docs.select(file.alias("_file")).distinct()
+    # One row per file, of which the driver keeps a list in any case.
+    files = F.broadcast(files.select("_file", F.row_number().over(Window.orderBy("_file")).alias("_nth")))
+    placed = docs.withColumns({"_file": file, name: F.col("_metadata.row_index")}).join(files, "_file")
+    return placed.withColumn(name, F.shiftleft(F.col("_nth").cast("bigint"), 33) + F.col(name)).drop("_file", "_nth")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, learn_from: Column, limit: int) -> tuple[list[bytes], list[int]]:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysignal.llm.common import ids_and_texts, stored, without_white
+from paysignal.llm.common import ids_and_texts, numbered, stored, without_white
 
 PREFIX_CHARS = 64
 
@@ -31,9 +31,9 @@ def mark_copies(docs: DataFrame, digest_all: bool = False) -> DataFrame:
     texts equal each other. Of rows repeated whole, one stays.
     """
     texts = (
-        ids_and_texts(docs)
+        numbered(ids_and_texts(docs), "row")
         .select(
-            F.monotonically_increasing_id().alias("row"),
+            "row",
             "doc_id",
             F.length("text").alias("n_chars"),
             without_white(F.col("text")).alias("squeezed"),
@@ -81,4 +81,4 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
     position = "_position_in_table"
     dropped = mark_copies(docs).where(~F.col("kept")).select(F.col("row").alias(position))
-    return docs.withColumn(position, F.monotonically_increasing_id()).join(dropped, position, "left_anti").drop(position)
+    return numbered(docs, position).join(dropped, position, "left_anti").drop(position)

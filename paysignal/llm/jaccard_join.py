@@ -1,14 +1,19 @@
 """Near-duplicate documents by a size-aware join on shared word shingles.
 
 Documents link when their sets of five-word shingles overlap by three quarters.
-Equal sets are one set from the start. Linked small sets must have a subset of
-known size in common, so each lists all its subsets of such sizes. Large sets
-list the shingles with the least hashes, and are compared where these lists
-meet. The boundary lies where listing subsets would cost more than that.
-
-Members of a list are first compared with one of them at a time. Only those
-that still lie in different components are then compared with each other, so
-a large group of near copies costs in proportion to its size.
+Equal sets are one set from the start.
+
+Two linked small sets have a subset of known size in common, so each lists all
+its subsets of such sizes. A larger set lists single shingles: if all sets order
+their shingles in the same way, linked ones share a shingle among the first
+quarter. The order is from rare to common, over the whole table, so a passage
+that many documents share leads to no comparisons, and shingles that occur once
+need no list at all. The boundary lies where subsets would cost more.
+
+Members of a list are compared with one of them at a time, that with the fewest
+shingles of its own. What is linked by then needs no more comparison, so a group
+of near copies costs in proportion to its size. Once few pairs are left, these are
+compared one by one. No pair that may link is left out.
 """
 
 from __future__ import annotations
@@ -20,27 +25,23 @@ from math import ceil, comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysignal.llm.common import ids_and_texts, stored, words
-from paysignal.llm.components import components
+from paysignal.llm.common import ids_and_texts, numbered, slices, stored, words
+from paysignal.operators.components import components
 
 WORDS = 5
 #: Sets link if their intersection has this many hundredths of their union.
 LIKENESS = 75
-#: Least hashes that a large set lists. Two linked sets share each of the least hashes of their
-#: union with a chance of 3/4 or more: that they share none of so many has a chance below 1e-19.
-LISTED = 32
-#: Lists longer than this are read only for sets that have more than ``FEW`` of them. A linked
-#: pair that shares only such lists while having so few has a chance below 1e-8.
-LONG_LIST, FEW = 64, 8
-#: Lists that two linked large sets have in common at least; that it is fewer has a chance below 1e-9.
-SHARED_LISTS = 8
 #: Entries read for each listed shingle, as counted for the boundary between small and large sets.
 READS_A_LIST = 8
-#: Rounds of comparing each list's members with one of them.
-ROUNDS = 3
+#: Neighbouring rows whose shingles are counted together.
+BLOCK_ROWS = 1024
+#: Shingles counted in one group, roughly, taking six bytes of text for each.
+GROUP_SHINGLES = 1 << 21
+#: All remaining pairs are compared once there are at most this many for each list entry.
+PAIRS_AN_ENTRY = 4
 
 
 def shared_sizes(n: int) -> list[int]:
@@ -75,69 +76,186 @@ def shingles(text: str) -> np.ndarray:
     return np.unique(total)
 
 
-def list_keys(hashes: np.ndarray) -> np.ndarray:
-    """The lists in which a set meets those that it may link to."""
-    keys = hashes[:LISTED] if len(hashes) > SMALL * LIKENESS / 100 else hashes[:0]
+def list_entries(hashes: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lists in which a set meets those that it may link to, and how many of its shingles come before each.
+
+    ``use`` is how common each shingle is, 0 if no other text has it.
+    """
+    keys, before = hashes[:0], np.zeros(0, np.int64)
+    if len(hashes) > SMALL * LIKENESS / 100:
+        order = np.lexsort([hashes, use])[: len(hashes) - ceil(len(hashes) * LIKENESS / 100) + 1]
+        before = np.flatnonzero(use[order])
+        keys = hashes[order[before]]
     if len(hashes) <= SMALL:
         subsets = (s for size in shared_sizes(len(hashes)) for s in combinations(hashes.tolist(), size))
         hashed = [xxhash.xxh3_64_intdigest(np.array(s, np.uint64).tobytes(), seed=1) for s in subsets]
-        keys = np.concatenate([keys, np.array(hashed, np.uint64)])
-    return keys
+        keys, before = np.append(keys, np.array(hashed, np.uint64)), np.append(before, np.zeros(len(hashed), np.int64))
+    return keys, before
+
+
+DESCRIBED = "row long, doc_id long, n long, digest binary, block long, part long, counted binary"
 
 
-def _described(docs: DataFrame) -> DataFrame:
+def _described(texts: DataFrame, parts: int) -> DataFrame:
+    """A row for each text with the size and digest of its set, and rows with the distinct shingles of each block.
+
+    A block's shingles are dealt into ``parts`` by their leading bits. Of the rest, 32 bits are kept for counting.
+    """
+    schema = pa.schema([(c, pa.int64()) for c in ("row", "doc_id", "n")] + [("digest", pa.binary())])
+    schema = pa.schema([*schema, ("block", pa.int64()), ("part", pa.int64()), ("counted", pa.binary())])
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        size = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
+
+    def of_block(block: int, sets: list[np.ndarray]) -> pa.RecordBatch:
+        part, short = placed(np.unique(np.concatenate(sets)), parts)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        pieces = [piece.tobytes() for piece in np.split(short, cuts[1:])] if len(part) else []
+        return rows(block=pa.array([block] * len(cuts), pa.int64()), part=pa.array(part[cuts]), counted=pa.array(pieces, pa.binary()))
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, gathered = None, []
         for large in batches:
-            for at in range(0, large.num_rows, 512):
-                batch = large.slice(at, 512)
+            for batch in slices(large, "text"):
                 sets = [shingles(t) for t in batch["text"].to_pylist()]
-                columns = [
-                    batch["row"],
-                    batch["doc_id"],
-                    pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                    pa.array([list_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["row", "doc_id", "n", "digest", "lists"])
+                n, digests = pa.array(map(len, sets), pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets])
+                yield rows(row=batch["row"], doc_id=batch["doc_id"], n=n, digest=digests.cast(pa.binary()))
+                for block, own in zip((batch["row"].to_numpy() // BLOCK_ROWS).tolist(), sets):
+                    if block != current and gathered:
+                        yield of_block(current, gathered)
+                        gathered = []
+                    current = block
+                    gathered.append(own)
+        if gathered:
+            yield of_block(current, gathered)
 
-    return docs.mapInArrow(describe, "row long, doc_id long, n long, digest binary, lists array<long>")
+    return texts.mapInArrow(describe, DESCRIBED)
 
 
-def _whole_sets(docs: DataFrame) -> DataFrame:
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for large in batches:
-            for at in range(0, large.num_rows, 256):
-                batch = large.slice(at, 256)
-                sets = pa.array([shingles(t).view(np.int64) for t in batch["text"].to_pylist()], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch["row"], sets], names=["node", "shingles"])
+def placed(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part that each hash belongs to, and the 32 bits after those that name it; ``parts`` is a power of two."""
+    bits = parts.bit_length() - 1
+    part = (hashes >> np.uint64(1) >> np.uint64(63 - bits)).astype(np.int64)
+    return part, (hashes << np.uint64(bits) >> np.uint64(32)).astype("<u4")
 
-    return docs.mapInArrow(describe, "node long, shingles array<long>")
 
+def _count_part(found: pa.Table) -> pa.Table:
+    """For each block's shingles in a part, how common they are: 0 for one block only, then in steps of an eighth of a power of two.
 
-def _similar_in_size(a: str, b: str):
-    return (F.col(a) * 100 >= F.col(b) * LIKENESS) & (F.col(b) * 100 >= F.col(a) * LIKENESS)
+    A shingle may occur in several texts of a single block; that is told apart where the block is read again.
+    """
+    pieces = [np.frombuffer(p.as_buffer(), "<u4") for p in found["counted"]]
+    _, inverse, counts = np.unique(np.concatenate(pieces), return_inverse=True, return_counts=True)
+    use = np.minimum(255, np.round(8 * np.log2(counts))).astype(np.uint8)[inverse]
+    cuts = np.cumsum([len(p) for p in pieces])[:-1]
+    return pa.table({"block": found["block"], "part": found["part"], "used": pa.array([u.tobytes() for u in np.split(use, cuts)], pa.binary())})
+
+
+NODES = "node long, n long, alone long, least_id long, digest binary, lists array<struct<list: long, before: long>>, shingles array<long>"
+
+
+def _list_block(texts: pa.Table, known: pa.Table) -> pa.Table:
+    """The sets of a block that stand for all equal ones, with the lists that they enter."""
+    known = known.sort_by([("part", "ascending")])
+    used = b"".join(u for u in known["used"].to_pylist() if u is not None)
+    wanted = {row: rest for row, *rest in zip(*(known[c].to_pylist() for c in ("row", "least_id", "digest"))) if row is not None}
+    sets = [shingles(t) for t in texts["text"].to_pylist()]
+    distinct, within = np.unique(np.concatenate(sets), return_counts=True)
+    use = np.frombuffer(used, np.uint8).astype(np.int64)
+    # A shingle of one block that several of its texts have isn't alone.
+    use = np.where((use == 0) & (within > 1), 1, use)
+    out = []
+    for row, own in zip(texts["row"].to_pylist(), sets):
+        if row in wanted:
+            common = use[np.searchsorted(distinct, own)]
+            keys, before = list_entries(own, common)
+            lists = [{"list": k, "before": b} for k, b in zip(keys.view(np.int64).tolist(), before.tolist())]
+            out.append((row, len(own), int((common == 0).sum()), *wanted[row], lists, own.view(np.int64) if lists else None))
+    entry = pa.list_(pa.struct([("list", pa.int64()), ("before", pa.int64())]))
+    types = [pa.int64()] * 4 + [pa.binary(), entry, pa.list_(pa.int64())]
+    columns = zip(*out) if out else [[]] * len(types)
+    names = ["node", "n", "alone", "least_id", "digest", "lists", "shingles"]
+    return pa.table({name: pa.array(column, kind) for name, column, kind in zip(names, columns, types)})
+
+
+def _distinct_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
+    """One row for each distinct set that isn't empty, see ``NODES``."""
+    counted = described.where("part is not null").select("block", "part", "counted")
+    used = counted.groupBy("part").applyInArrow(_count_part, "block long, part long, used binary")
+    first = described.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
+    known = used.unionByName(
+        first.withColumn("block", F.expr(f"row div {BLOCK_ROWS}")), allowMissingColumns=True
+    )
+    blocks = texts.select("row", "text", F.expr(f"row div {BLOCK_ROWS}").alias("block"))
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_list_block, NODES)
 
 
-def _linked(pairs: DataFrame, nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are alike enough.
+def _needed(n: Column, m: Column) -> Column:
+    """The least intersection of linked sets of these sizes."""
+    return F.ceil(LIKENESS * (n + m) / (100 + LIKENESS))
 
-    Pairs of large sets that share too few lists are told apart by these, which
-    are much shorter than the sets.
+
+def _mixed(entries: DataFrame) -> DataFrame:
+    """The entries of lists whose members aren't all linked yet, without those that no other member can reach.
+
+    A set that has passed over too many shingles before it enters a list can't
+    share enough with even the smallest member.
     """
-    for side in "ab":
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("lists").alias(f"_{side}")), side)
-    large = F.least("n_a", "n_b") >= LISTED
-    pairs = pairs.where(~large | (F.size(F.array_intersect("_a", "_b")) >= SHARED_LISTS)).select("a", "b")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a")), "a")
-    both = both.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b")), "b")
-    shared = F.size(F.array_intersect("_a", "_b"))
-    return both.where(shared * 100 >= (F.size("_a") + F.size("_b") - shared) * LIKENESS).select("a", "b")
+    lists = entries.groupBy("list").agg(F.min("_list").alias("_list"), F.min("n").alias("least"), (F.min("label") != F.max("label")).alias("mixed"))
+    met = entries.join(lists.where("mixed"), ["list", "_list"])
+    smallest = F.greatest(F.col("least"), F.ceil(F.col("n") * LIKENESS / 100))
+    return met.where(F.col("n") - F.col("before") >= _needed(F.col("n"), smallest)).select(entries.columns)
+
+
+def _may_link(a: str, b: str) -> Column:
+    """Whether two members of a list can share enough, if this is the first list in which they meet."""
+    left = F.least(F.col(f"{a}n") - F.col(f"{a}before"), F.col(f"{b}n") - F.col(f"{b}before"))
+    return (F.col(f"{a}label") != F.col(f"{b}label")) & (left >= _needed(F.col(f"{a}n"), F.col(f"{b}n")))
 
 
-def _relabelled(entries: DataFrame, links: DataFrame) -> DataFrame:
-    found = components(links).withColumnRenamed("component", "_component")
-    joined = entries.join(found, "node", "left")
-    return stored(joined.withColumn("label", F.coalesce("_component", "node")).drop("_component"), "list-entries")
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` whose whole sets are alike enough."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"_{side}")), side)
+    shared = F.size(F.array_intersect("_a", "_b"))
+    return pairs.where(shared * 100 >= (F.size("_a") + F.size("_b") - shared) * LIKENESS).select("a", "b")
+
+
+def _links(nodes: DataFrame) -> DataFrame:
+    """Links ``a``, ``b`` that join all linked sets, directly or through others."""
+    sets = nodes.where("shingles is not null").select("node", "shingles")
+    entries = nodes.select("node", "n", (F.col("alone") / F.col("n")).alias("own"), F.inline("lists"))
+    entries = entries.withColumns({"_list": F.xxhash64("list"), "label": F.col("node")})
+    links = None
+    while True:
+        # Twice, since entries that can't reach any other may leave a list to members of one label.
+        entries = stored(_mixed(_mixed(entries)), "list-entries")
+        members = entries.groupBy("list", "label").agg(F.count("*").alias("k"))
+        members = members.groupBy("list").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("same"))
+        size, pairs = members.agg(F.sum("k"), F.sum((F.col("k") * F.col("k") - F.col("same")) / 2)).first()
+        if not size:
+            break
+        last = pairs <= PAIRS_AN_ENTRY * size
+        fields = ["node", "n", "before", "label"]
+        if last:
+            others = entries.select("list", "_list", F.struct(*fields).alias("one"))
+        else:
+            one = F.min_by(F.struct(*fields), F.struct("own", F.xxhash64("node"))).alias("one")
+            others = entries.groupBy("list").agg(F.min("_list").alias("_list"), one)
+        met = entries.join(others, ["list", "_list"]).where(_may_link("", "one."))
+        met = met.select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b")).distinct()
+        found = stored(_linked(met, sets), "links")
+        links = found if links is None else links.union(found)
+        if last:
+            break
+        # Whoever has been compared with all others of a list has no more to find there.
+        done = others.select("list", "_list", F.col("one.node").alias("node"))
+        entries = entries.join(done, ["list", "_list", "node"], "left_anti")
+        if not found.isEmpty():
+            groups = components(links)
+            entries = entries.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+    return nodes.sparkSession.createDataFrame([], "a long, b long") if links is None else links
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -148,52 +266,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     Documents without words are alone, whatever their number, as are rows
     repeated whole only if they have no words. ``docs`` must be a stored table.
     """
-    texts = ids_and_texts(docs).withColumn("row", F.monotonically_increasing_id())
-    described = stored(_described(texts), "shingle-sets")
-    nodes = stored(
-        described.where("n > 0")
-        .groupBy("digest")
-        .agg(F.min("row").alias("node"), F.min("n").alias("n"), F.min("doc_id").alias("least_id"), F.first("lists").alias("lists")),
-        "distinct-sets",
-    )
-    entries = nodes.select("node", "n", F.explode("lists").alias("list")).withColumn("_list", F.xxhash64("list"))
-    lengths = entries.groupBy("list").agg(F.min("_list").alias("_list"), F.count("*").alias("length")).where("length > 1")
-    met = stored(entries.join(lengths, ["list", "_list"]), "met-lists")
-    many = met.groupBy("node").agg(F.count("*").alias("lists"), F.count_if(F.col("length") > LONG_LIST).alias("long_lists"))
-    small = F.col("n") < LISTED
-    reads = small | (F.col("lists") >= SHARED_LISTS) & ((F.col("length") <= LONG_LIST) | (F.col("long_lists") > FEW))
-    entries = stored(
-        met.join(many, "node").where(reads).select("node", "n", "list", "_list", F.col("node").alias("label")), "list-entries"
-    )
-    wanted = entries.select(F.col("node").alias("row")).distinct()
-    sets = stored(_whole_sets(texts.join(wanted, "row", "left_semi")), "whole-sets")
-
-    links, turn = None, 0
-    while turn <= ROUNDS:
-        one = F.min_by(F.struct("node", "n", "label"), F.xxhash64("node", F.lit(turn))).alias("one")
-        mixed = F.min("label") != F.max("label")
-        others = entries.groupBy("list").agg(F.min("_list").alias("_list"), one, mixed.alias("mixed")).where("mixed")
-        if turn == ROUNDS:  # every pair that is left
-            others = entries.join(others.select("list", "_list"), ["list", "_list"], "left_semi")
-            others = others.select("list", "_list", F.struct("node", "n", "label").alias("one"))
-        pairs = (
-            entries.join(others, ["list", "_list"])
-            .where((F.col("label") != F.col("one.label")) & _similar_in_size("n", "one.n"))
-            .select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b"))
-            .distinct()
-        )
-        found = stored(_linked(pairs, nodes, sets), "links")
-        links = found if links is None else links.union(found)
-        any_found = not found.isEmpty()
-        if any_found and turn < ROUNDS:
-            entries = _relabelled(entries.drop("label"), links)
-        # Once single comparisons find nothing new, go on to the pairs that are left.
-        turn = turn + 1 if any_found or turn == ROUNDS else ROUNDS
-    groups = components(links)
-    labelled = nodes.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    texts = numbered(ids_and_texts(docs), "row")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 << (size // 6 // GROUP_SHINGLES).bit_length()
+    described = stored(_described(texts, parts), "shingle-sets")
+    nodes = stored(_distinct_sets(texts, described), "distinct-sets")
+    groups = components(_links(nodes))
+    labelled = nodes.select("node", "n", "digest", "least_id").join(groups, "node", "left")
+    labelled = labelled.withColumn("group", F.coalesce("component", "node"))
     ids = labelled.groupBy("group").agg(F.min("least_id").alias("component_id"))
     labelled = stored(labelled.join(ids, "group").select("digest", "n", "group", "component_id"), "grouped-sets")
-    return described.join(labelled, ["digest", "n"], "left").select(
+    return described.where("row is not null").join(labelled, ["digest", "n"], "left").select(
         "row",
         "doc_id",
         F.col("n").alias("n_shingles"),
@@ -208,4 +291,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     groups = stored(near_duplicates(docs).select("row", "doc_id", "group"), "groups")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
     kept = groups.groupBy("group").agg(first).select(F.col("first.row").alias(position))
-    return docs.withColumn(position, F.monotonically_increasing_id()).join(kept, position, "left_semi").drop(position)
+    return numbered(docs, position).join(kept, position, "left_semi").drop(position)

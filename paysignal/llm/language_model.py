@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysignal.llm.common import ids_and_texts, stored, words
+from paysignal.llm.common import ids_and_texts, numbered, stored, words
 
 BITS = 12
 CONTEXTS = 4
@@ -207,11 +207,11 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     end as their only token. ``docs`` must be a stored table.
     """
     spark = docs.sparkSession
-    blocks = ids_and_texts(docs).select(
+    blocks = numbered(ids_and_texts(docs), "row").select(
         "doc_id",
         "text",
         F.coalesce(train, F.lit(True)).alias("train"),
-        F.floor(F.monotonically_increasing_id() / BLOCK_ROWS).cast("bigint").alias("block"),
+        F.expr(f"row div {BLOCK_ROWS}").alias("block"),
     )
     gathered = stored(gather(blocks), "corpus-counts")
     same_word = Window.partitionBy("word")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paysignal.llm.common import WHITE, ids_and_texts, stored
+from paysignal.llm.common import WHITE, ids_and_texts, numbered, stored
 
 #: Patterns by kind, in the order of reports. Possessive quantifiers and the
 #: look-behind (a match starts a run of its characters, or where the last match
@@ -82,7 +82,7 @@ def _matches(kind: str, text: Column) -> Column:
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return ids_and_texts(docs).withColumn("row", F.monotonically_increasing_id())
+    return numbered(ids_and_texts(docs), "row")
 
 
 def find_values(docs: DataFrame) -> DataFrame:
@@ -228,6 +228,6 @@ def sanitise(docs: DataFrame) -> DataFrame:
     """
     position, found = "_position_in_table", "_personal_spans"
     spans = personal_data(docs).where(F.size("spans") > 0).select(F.col("row").alias(position), F.col("spans").alias(found))
-    tagged = docs.withColumn(position, F.monotonically_increasing_id()).join(spans, position, "left")
+    tagged = numbered(docs, position).join(spans, position, "left")
     hidden = F.when(F.col(found).isNull(), F.col("text")).otherwise(redacted(F.col("text"), F.col(found)))
     return tagged.withColumn("text", hidden).drop(position, found)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysignal.llm.common import ids_and_texts, stored
+from paysignal.llm.common import ids_and_texts, numbered, stored
 
 LENGTH = 100
 ANCHOR = 16
@@ -310,13 +310,12 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Null and empty texts stay empty. ``docs`` must be a stored table.
     """
     spark = docs.sparkSession
-    position = F.monotonically_increasing_id()
-    texts = ids_and_texts(docs).select(
+    texts = numbered(ids_and_texts(docs), "row").select(
         "doc_id",
         "text",
         F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc"),
-        position.alias("row"),
-        F.floor(position / BLOCK_ROWS).cast("bigint").alias("block"),
+        "row",
+        F.expr(f"row div {BLOCK_ROWS}").alias("block"),
     )
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     removed = ["block", "row", "start", "stop"]

@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paysignal.llm import exact_dedup, fingerprints, jaccard_join, language_model, mixing, packing, privacy, quality, suffix_dedup, toxicity
+from paysignal.llm.common import numbered
 
 PROSE = "the quick brown fox jumps over a lazy dog while nine old men watch from the far bank of a slow river".split()
 
@@ -108,6 +109,50 @@ def test_near_duplicates(table, odd_rows):
     assert found == {i: (len(sets[i]), least[i]) for i in sets}
 
 
+def components_of(sets):
+    """Least id of each group of linked sets, by comparing all pairs."""
+    least = {i: i for i in sets}
+
+    def root(i):
+        while least[i] != i:
+            i = least[i]
+        return i
+
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+            low, high = sorted((root(a), root(b)))
+            least[high] = low
+    return {i: root(i) for i in sets}
+
+
+def test_large_group_and_common_passage(table):
+    """Near copies with ever more changes, some only linked through others, and a passage in half of the rest."""
+    draw = random.Random(7)
+    word = lambda: "".join(draw.choices("abcdefgh", k=6))
+    original, passage = [word() for _ in range(150)], " ".join(word() for _ in range(60))
+    rows = []
+    for i in range(250):
+        own = [word() if draw.random() < i / 250 * 0.05 else w for w in original]
+        rows.append((i, " ".join(own)))
+    for i in range(250, 450):
+        own = " ".join(word() for _ in range(draw.randint(5, 90)))
+        rows.append((i, f"{passage} {own}" if i % 2 else own))
+    sets = {i: shingle_set(t) for i, t in rows}
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(table(rows)).collect()}
+    assert found == components_of(sets)
+    assert len(set(found.values())) > 30
+
+
+def test_rows_keep_their_numbers_however_files_are_split(spark, table):
+    docs = table([(i, f"text {i}") for i in range(500)])
+    seen = []
+    for size in ("128m", "1k"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        seen.append({(r.doc_id, r.n) for r in numbered(docs.where("doc_id % 3 > 0"), "n").select("doc_id", "n").collect()})
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert seen[0] == seen[1] and len({n for _, n in seen[0]}) == len(seen[0]) == 333
+
+
 def test_personal_data(table):
     # Addresses and numbers are made up for the test.
     texts = ["a@b.c_d@e.f x@y@z.com", "é😀 a@b.cd +49 30 1234567", "+1 (234) 567-8901 +12", None, "a" * 20_000 + "@", "x@y." * 500]
