@@ -93,42 +93,43 @@ def list_entries(hashes: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.nd
     return keys, before
 
 
-DESCRIBED = "row long, doc_id long, n long, digest binary, block long, part long, counted binary"
+DESCRIBED = "row long, doc_id long, n long, digest binary, first long, part long, counted binary"
 
 
 def _described(texts: DataFrame, parts: int) -> DataFrame:
     """A row for each text with the size and digest of its set, and rows with the distinct shingles of each block.
 
-    A block's shingles are dealt into ``parts`` by their leading bits. Of the rest, 32 bits are kept for counting.
+    A block is named by its ``first`` row; where the reader splits a file, a block ends too. Its shingles are
+    dealt into ``parts`` by their leading bits. Of the rest, 32 bits are kept for counting.
     """
     schema = pa.schema([(c, pa.int64()) for c in ("row", "doc_id", "n")] + [("digest", pa.binary())])
-    schema = pa.schema([*schema, ("block", pa.int64()), ("part", pa.int64()), ("counted", pa.binary())])
+    schema = pa.schema([*schema, ("first", pa.int64()), ("part", pa.int64()), ("counted", pa.binary())])
 
     def rows(**columns: pa.Array) -> pa.RecordBatch:
         size = len(next(iter(columns.values())))
         return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
 
-    def of_block(block: int, sets: list[np.ndarray]) -> pa.RecordBatch:
+    def of_block(first: int, sets: list[np.ndarray]) -> pa.RecordBatch:
         part, short = placed(np.unique(np.concatenate(sets)), parts)
         cuts = np.flatnonzero(np.diff(part, prepend=-1))
         pieces = [piece.tobytes() for piece in np.split(short, cuts[1:])] if len(part) else []
-        return rows(block=pa.array([block] * len(cuts), pa.int64()), part=pa.array(part[cuts]), counted=pa.array(pieces, pa.binary()))
+        return rows(first=pa.array([first] * len(cuts), pa.int64()), part=pa.array(part[cuts]), counted=pa.array(pieces, pa.binary()))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, gathered = None, []
+        first, gathered = 0, []
         for large in batches:
             for batch in slices(large, "text"):
                 sets = [shingles(t) for t in batch["text"].to_pylist()]
                 n, digests = pa.array(map(len, sets), pa.int64()), pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets])
                 yield rows(row=batch["row"], doc_id=batch["doc_id"], n=n, digest=digests.cast(pa.binary()))
-                for block, own in zip((batch["row"].to_numpy() // BLOCK_ROWS).tolist(), sets):
-                    if block != current and gathered:
-                        yield of_block(current, gathered)
+                for row, own in zip(batch["row"].to_pylist(), sets):
+                    if gathered and row // BLOCK_ROWS != first // BLOCK_ROWS:
+                        yield of_block(first, gathered)
                         gathered = []
-                    current = block
+                    first = first if gathered else row
                     gathered.append(own)
         if gathered:
-            yield of_block(current, gathered)
+            yield of_block(first, gathered)
 
     return texts.mapInArrow(describe, DESCRIBED)
 
@@ -149,29 +150,35 @@ def _count_part(found: pa.Table) -> pa.Table:
     _, inverse, counts = np.unique(np.concatenate(pieces), return_inverse=True, return_counts=True)
     use = np.minimum(255, np.round(8 * np.log2(counts))).astype(np.uint8)[inverse]
     cuts = np.cumsum([len(p) for p in pieces])[:-1]
-    return pa.table({"block": found["block"], "part": found["part"], "used": pa.array([u.tobytes() for u in np.split(use, cuts)], pa.binary())})
+    return pa.table({"first": found["first"], "part": found["part"], "used": pa.array([u.tobytes() for u in np.split(use, cuts)], pa.binary())})
 
 
 NODES = "node long, n long, alone long, least_id long, digest binary, lists array<struct<list: long, before: long>>, shingles array<long>"
 
 
 def _list_block(texts: pa.Table, known: pa.Table) -> pa.Table:
-    """The sets of a block that stand for all equal ones, with the lists that they enter."""
-    known = known.sort_by([("part", "ascending")])
-    used = b"".join(u for u in known["used"].to_pylist() if u is not None)
+    """The sets of neighbouring rows that stand for all equal ones, with the lists that they enter."""
+    texts = texts.sort_by("row")
+    used: dict[int, list[bytes]] = {}
+    for first, piece in zip(*(known.sort_by("part")[c].to_pylist() for c in ("first", "used"))):
+        if piece is not None:
+            used.setdefault(first, []).append(piece)
     wanted = {row: rest for row, *rest in zip(*(known[c].to_pylist() for c in ("row", "least_id", "digest"))) if row is not None}
-    sets = [shingles(t) for t in texts["text"].to_pylist()]
-    distinct, within = np.unique(np.concatenate(sets), return_counts=True)
-    use = np.frombuffer(used, np.uint8).astype(np.int64)
-    # A shingle of one block that several of its texts have isn't alone.
-    use = np.where((use == 0) & (within > 1), 1, use)
+    starts = np.searchsorted(texts["row"].to_numpy(), sorted(used)).tolist()
     out = []
-    for row, own in zip(texts["row"].to_pylist(), sets):
-        if row in wanted:
-            common = use[np.searchsorted(distinct, own)]
-            keys, before = list_entries(own, common)
-            lists = [{"list": k, "before": b} for k, b in zip(keys.view(np.int64).tolist(), before.tolist())]
-            out.append((row, len(own), int((common == 0).sum()), *wanted[row], lists, own.view(np.int64) if lists else None))
+    for first, start, end in zip(sorted(used), starts, [*starts[1:], len(texts)]):
+        block = texts.slice(start, end - start)
+        sets = [shingles(t) for t in block["text"].to_pylist()]
+        distinct, within = np.unique(np.concatenate(sets), return_counts=True)
+        use = np.frombuffer(b"".join(used[first]), np.uint8).astype(np.int64)
+        # A shingle of one block that several of its texts have isn't alone.
+        use = np.where((use == 0) & (within > 1), 1, use)
+        for row, own in zip(block["row"].to_pylist(), sets):
+            if row in wanted:
+                common = use[np.searchsorted(distinct, own)]
+                keys, before = list_entries(own, common)
+                lists = [{"list": k, "before": b} for k, b in zip(keys.view(np.int64).tolist(), before.tolist())]
+                out.append((row, len(own), int((common == 0).sum()), *wanted[row], lists, own.view(np.int64) if lists else None))
     entry = pa.list_(pa.struct([("list", pa.int64()), ("before", pa.int64())]))
     types = [pa.int64()] * 4 + [pa.binary(), entry, pa.list_(pa.int64())]
     columns = zip(*out) if out else [[]] * len(types)
@@ -181,12 +188,11 @@ def _list_block(texts: pa.Table, known: pa.Table) -> pa.Table:
 
 def _distinct_sets(texts: DataFrame, described: DataFrame) -> DataFrame:
     """One row for each distinct set that isn't empty, see ``NODES``."""
-    counted = described.where("part is not null").select("block", "part", "counted")
-    used = counted.groupBy("part").applyInArrow(_count_part, "block long, part long, used binary")
-    first = described.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
-    known = used.unionByName(
-        first.withColumn("block", F.expr(f"row div {BLOCK_ROWS}")), allowMissingColumns=True
-    )
+    counted = described.where("part is not null").select("first", "part", "counted")
+    used = counted.groupBy("part").applyInArrow(_count_part, "first long, part long, used binary")
+    sets = described.where("n > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("least_id"))
+    known = used.unionByName(sets, allowMissingColumns=True)
+    known = known.withColumn("block", F.expr(f"coalesce(first, row) div {BLOCK_ROWS}"))
     blocks = texts.select("row", "text", F.expr(f"row div {BLOCK_ROWS}").alias("block"))
     return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(_list_block, NODES)
 

@@ -125,7 +125,7 @@ def components_of(sets):
     return {i: root(i) for i in sets}
 
 
-def test_large_group_and_common_passage(table):
+def test_large_group_and_common_passage(table, monkeypatch):
     """Near copies with ever more changes, some only linked through others, and a passage in half of the rest."""
     draw = random.Random(7)
     word = lambda: "".join(draw.choices("abcdefgh", k=6))
@@ -138,9 +138,13 @@ def test_large_group_and_common_passage(table):
         own = " ".join(word() for _ in range(draw.randint(5, 90)))
         rows.append((i, f"{passage} {own}" if i % 2 else own))
     sets = {i: shingle_set(t) for i, t in rows}
-    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(table(rows)).collect()}
+    docs = table(rows)
+    found = {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()}
     assert found == components_of(sets)
     assert len(set(found.values())) > 30
+    monkeypatch.setattr(jaccard_join, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(jaccard_join, "GROUP_SHINGLES", 1 << 12)
+    assert {r.doc_id: r.component_id for r in jaccard_join.near_duplicates(docs).collect()} == found
 
 
 def test_rows_keep_their_numbers_however_files_are_split(spark, table):
