@@ -40,7 +40,7 @@ READS_A_LIST = 8
 BLOCK_ROWS = 1024
 #: Shingles counted in one group, roughly, taking six bytes of text for each.
 GROUP_SHINGLES = 1 << 21
-#: All remaining pairs are compared once there are at most this many for each list entry.
+#: All remaining pairs are compared once there are at most this many for each entry that the lists had at first.
 PAIRS_AN_ENTRY = 4
 
 
@@ -233,21 +233,27 @@ def _links(nodes: DataFrame) -> DataFrame:
     sets = nodes.where("shingles is not null").select("node", "shingles")
     entries = nodes.select("node", "n", (F.col("alone") / F.col("n")).alias("own"), F.inline("lists"))
     entries = entries.withColumns({"_list": F.xxhash64("list"), "label": F.col("node")})
-    links = None
+    affordable = PAIRS_AN_ENTRY * (nodes.agg(F.sum(F.size("lists"))).first()[0] or 0)
+    member = F.struct("node", "n", "before", "label").alias("one")
+    links, before = None, None
     while True:
         # Twice, since entries that can't reach any other may leave a list to members of one label.
         entries = stored(_mixed(_mixed(entries)), "list-entries")
-        members = entries.groupBy("list", "label").agg(F.count("*").alias("k"))
-        members = members.groupBy("list").agg(F.sum("k").alias("k"), F.sum(F.col("k") * F.col("k")).alias("same"))
-        size, pairs = members.agg(F.sum("k"), F.sum((F.col("k") * F.col("k") - F.col("same")) / 2)).first()
-        if not size:
+        labels = entries.groupBy("list", "label").agg(F.min("_list").alias("_list"), F.count("*").alias("k"))
+        lists = labels.groupBy("list").agg(
+            F.min("_list").alias("_list"), F.sum("k").alias("k"), F.max(F.struct("k", "label")).alias("main")
+        )
+        lists = stored(lists.select("list", "_list", "k", "main.label", F.col("main.k").alias("in_main")), "lists")
+        # Of two members with different labels, one at least lies outside the main label of their list.
+        pairs = lists.agg(F.sum(F.col("k") * (F.col("k") - F.col("in_main")))).first()[0]
+        if not pairs:
             break
-        last = pairs <= PAIRS_AN_ENTRY * size
-        fields = ["node", "n", "before", "label"]
+        last = before is not None and (pairs <= affordable or pairs > before / 2)
         if last:
-            others = entries.select("list", "_list", F.struct(*fields).alias("one"))
+            main = lists.select("list", "_list", F.col("label").alias("main"))
+            others = entries.join(main, ["list", "_list"]).where("label != main").select("list", "_list", member)
         else:
-            one = F.min_by(F.struct(*fields), F.struct("own", F.xxhash64("node"))).alias("one")
+            one = F.min_by(member, F.struct("own", F.xxhash64("node"))).alias("one")
             others = entries.groupBy("list").agg(F.min("_list").alias("_list"), one)
         met = entries.join(others, ["list", "_list"]).where(_may_link("", "one."))
         met = met.select(F.greatest("node", "one.node").alias("a"), F.least("node", "one.node").alias("b")).distinct()
@@ -261,6 +267,7 @@ def _links(nodes: DataFrame) -> DataFrame:
         if not found.isEmpty():
             groups = components(links)
             entries = entries.join(groups, "node", "left").withColumn("label", F.coalesce("component", "node")).drop("component")
+        before = pairs
     return nodes.sparkSession.createDataFrame([], "a long, b long") if links is None else links
 
 

@@ -10,9 +10,10 @@ work spreads over any number of tasks at the cost of one loose window a group.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,16 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, row)) for row in rows]
 
 
-@lru_cache(maxsize=1)
 def worker_encoder(vocabulary: bytes) -> WordEncoder:
-    """The encoder of this worker, kept from task to task with the words that it knows."""
-    return WordEncoder(vocabulary)
+    """The encoder of this worker, kept from task to task with the words that it knows.
+
+    Functions reach a worker with each task, and so do their modules' variables.
+    Only a module registered in the worker itself outlasts a task.
+    """
+    kept = vars(sys.modules.setdefault("_kept_by_worker", ModuleType("_kept_by_worker")))
+    if kept.get("vocabulary") != vocabulary:
+        kept.update(vocabulary=vocabulary, encoder=WordEncoder(vocabulary))
+    return kept["encoder"]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, window: int = WINDOW) -> DataFrame:

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from paysignal.llm import exact_dedup, fingerprints, jaccard_join, language_model, mixing, packing, privacy, quality, suffix_dedup, toxicity
@@ -276,3 +280,19 @@ def test_classifiers_on_held_out_texts():
 def test_digest_of_whole_text(table):
     (row,) = suffix_dedup.remove_repeats(table([(1, "abc")])).collect()
     assert row.kept_sha256 == hashlib.sha256(b"abc").hexdigest()
+
+
+def test_workers_need_no_installed_package(tmp_path):
+    """The encoder that packing sends to its workers runs where the package can't be imported."""
+    vocabulary = packing.vocabulary_file()
+    sent = tmp_path / "sent"
+    sent.write_bytes(cloudpickle.dumps(packing.worker_encoder))
+    code = f"""
+import pickle, importlib.util
+assert importlib.util.find_spec("paysignal") is None
+data = open({vocabulary!r}, "rb").read()
+first, second = (pickle.load(open({str(sent)!r}, "rb"))(data) for _ in range(2))
+assert first is second and first(["one two"])[0]
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=120)
