@@ -23,6 +23,7 @@ from paysignal.operators import ingest as I
 from paysignal.operators import labels as L
 from paysignal.operators import model as M
 from paysignal.operators import panel as P
+from paysignal.operators import reviews as R
 from paysignal.operators import sketches as K
 from paysignal.operators.drift import feature_drift
 from paysignal.operators.model_scorers import PretrainedScorer
@@ -412,6 +413,20 @@ def resolve_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.resolve_labels(_tables(spark, tables_dir).abuse_labels)
 
 
+def learn_abuse_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log odds of each word in abusive against other reviewed relationship-months, stored for text scoring."""
+    t = _tables(spark, tables_dir)
+    path = f"{_store(spark, 'learn_abuse_terms', tables_dir)}/term_weights"
+    write_table(R.learn_abuse_terms(stored(_clean(t), "clean"), L.resolve_labels(t.abuse_labels)), path)
+    return spark.read.parquet(path)
+
+
+def measure_review_effect(spark: SparkSession, tables_dir: str, days: int = 60) -> DataFrame:
+    """Messages of each confirmed pair, and toxic ones of its sender to others, before and after the confirmation."""
+    t = _tables(spark, tables_dir)
+    return R.measure_review_effect(stored(_clean(t), "clean"), t.abuse_labels, TermWeightScorer.from_table(t.class_weights), days)
+
+
 def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relationship-months whose reviews disagree, for re-review."""
     return L.label_conflicts(_tables(spark, tables_dir).abuse_labels)
