@@ -217,7 +217,7 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     same_word = Window.partitionBy("word")
     counts = stored(
         gathered.where("word is not null").select(
-            "block", "word", F.sum("n").over(same_word).alias("n"), (F.min("block").over(same_word) == F.col("block")).alias("first")
+            "block", "word", F.sum("n").over(same_word).alias("n"), (F.row_number().over(same_word.orderBy("block")) == 1).alias("first")
         ),
         "word-counts",
     )
@@ -234,8 +234,10 @@ def score(docs: DataFrame, train: Column) -> DataFrame:
     def apply(texts: pa.Table, counts: pa.Table) -> pa.Table:
         table, totals = shared.value
         everything, kinds = totals.sum(axis=0)
-        place = {w: i for i, w in enumerate(counts["word"].to_pylist())}
-        n = counts["n"].to_numpy().astype(float)
+        # A block that two tasks have read has some words twice, with the same total.
+        known = dict(zip(counts["word"].to_pylist(), counts["n"].to_pylist()))
+        place = {w: i for i, w in enumerate(known)}
+        n = np.array(list(known.values()), float)
         crc = np.fromiter(map(zlib.crc32, place), np.uint32, len(place))
         in_code = totals[crc & np.uint32((1 << BITS) - 1)]
         base = np.log10((n + UNSEEN) / (everything + UNSEEN * (kinds + 1)))
