@@ -3,8 +3,12 @@
 Two zstandard dictionaries are made, one of the character sequences that mark
 toxic texts, one of those that mark ordinary texts. Each short window of a text
 is compressed with both: where the toxic dictionary shortens it more, the
-window holds toxic wording. The largest savings become a probability with
-weights calibrated on labelled texts that the dictionaries have not seen.
+window holds toxic wording. The largest savings, and how much of the text they
+make up, become a probability with weights calibrated on labelled texts that
+the dictionaries have not seen.
+
+Null texts count as empty and get a score like any other text. Without labelled
+texts of both kinds nothing can be learned, and every text scores 0.5.
 """
 
 from __future__ import annotations
@@ -25,11 +29,17 @@ TRAINING_TEXTS = 5_000
 WINDOW = 64
 #: Length of the sequences that are counted, and the shortest match in a dictionary.
 SEQUENCE = 5
-#: A sequence marks a kind of text if this share of its texts has it (and so many at least), and so many times the share elsewhere.
-LEAST_SHARE, LEAST_TEXTS, CONTRAST = 0.02, 3, 20
+#: A sequence marks a kind of text if this share of its texts has it, and so many at least.
+LEAST_SHARE, LEAST_TEXTS = 0.01, 3
+#: It must also take up so many times the room that it has elsewhere, and occur in so many times the share of texts.
+DENSER, WIDER = 10, 2
+#: Most of one text's room that a sequence counts for, so that a repeated line decides nothing; and what every sequence has elsewhere.
+MOST_ROOM, LEAST_ROOM = 0.01, 2e-6
 DICTIONARY_BYTES = 16_384
 #: Ends every window and dictionary. Its match leaves no window incompressible, so lengths compare byte by byte.
 ENDING = bytes(range(1, 9)) * 2
+#: What a text is judged by: a constant and what :meth:`CompressionDistance.features` gives.
+FEATURES = 6
 
 _PLAIN = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r.,;:!?\"'()", b"abcdefghijklmnopqrstuvwxyz" + b" " * 15
@@ -50,29 +60,37 @@ def _sequences(text: bytes) -> np.ndarray:
     return codes
 
 
-def _text_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each sequence and how many texts have it."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(_sequences(t)) for t in texts)]), return_counts=True)
+def _common_sequences(texts: list[bytes]) -> np.ndarray:
+    """Sequences that enough texts have. None crosses from one word to the next: that is chance, and matches ordinary word endings."""
+    codes, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(_sequences(t)) for t in texts)]), return_counts=True)
+    codes = codes[counts >= max(LEAST_TEXTS, LEAST_SHARE * len(texts))]
+    inner = [codes >> np.uint64(8 * k) & np.uint64(255) for k in range(1, SEQUENCE - 1)]
+    return codes[np.all([c != ord(" ") for c in inner], axis=0)]
+
+
+def _spread(codes: np.ndarray, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Each sequence's mean share of a text's room, and the share of texts that have it."""
+    room, having = np.zeros(len(codes)), np.zeros(len(codes))
+    for sequences in map(_sequences, texts if len(codes) else []):
+        at = np.searchsorted(codes, sequences).clip(0, len(codes) - 1)
+        found, counts = np.unique(at[codes[at] == sequences], return_counts=True)
+        room[found] += np.minimum(counts / max(1, len(sequences)), MOST_ROOM)
+        having[found] += 1
+    return room / max(1, len(texts)), having / max(1, len(texts))
 
 
 def typical_passages(texts: list[bytes], others: list[bytes]) -> bytes:
     """Dictionary content: stretches of ``texts`` of which every sequence is far rarer in ``others``."""
-    codes, counts = _text_counts(texts)
-    other_codes, other_counts = _text_counts(others)
-    at = np.searchsorted(other_codes, codes).clip(0, max(0, len(other_codes) - 1))
-    elsewhere = np.where(other_codes[at] == codes, other_counts[at], 0) if len(other_codes) else np.zeros(len(codes))
-    needed = max(LEAST_TEXTS, LEAST_SHARE * len(texts))
-    marks = (counts >= needed) & (counts * (len(others) + 1) > CONTRAST * (elsewhere + 0.5) * len(texts))
-    # What crosses from one word to the next is chance, and would match ordinary word endings.
-    within = [b" " not in int(c).to_bytes(SEQUENCE, "big")[1:-1] for c in codes[marks]]
-    typical = codes[marks][np.array(within, bool)]
+    codes = _common_sequences(texts)
+    (room, having), (other_room, other_having) = _spread(codes, texts), _spread(codes, others)
+    typical = codes[(room > DENSER * (other_room + LEAST_ROOM)) & (having > WIDER * other_having)]
     stretches: Counter[bytes] = Counter()
     for text in texts:
         edges = np.flatnonzero(np.diff(np.isin(_sequences(text), typical).astype(np.int8), prepend=0, append=0))
         stretches.update(text[a : b + SEQUENCE - 1] for a, b in edges.reshape(-1, 2))
     chosen: list[bytes] = []
     for stretch, count in sorted(stretches.items(), key=lambda s: (-len(s[0]), s[0])):
-        if count >= max(2, needed / 2.5) and not any(stretch in c for c in chosen):
+        if count >= max(2, LEAST_SHARE * len(texts) / 2.5) and not any(stretch in c for c in chosen):
             chosen.append(stretch)
     return b"\0".join(sorted(chosen, key=lambda s: stretches[s]))[-DICTIONARY_BYTES:]
 
@@ -128,13 +146,16 @@ class CompressionDistance:
         return np.array([len(packed[i]) for i in range(len(packed))])
 
     def features(self, text: str) -> list[float]:
-        """The largest saving, the sum of the three largest, and how many windows save much, each kept in bounds."""
-        largest, many = np.zeros(3), 0
-        for windows in _windows(plain(text)):
+        """The largest saving, the three largest, how many windows save much, and the saved share of the text, each kept in bounds."""
+        data = plain(text)
+        largest, many, total = np.zeros(3), 0, 0
+        for windows in _windows(data):
             saved = self._lengths(self.by_ordinary, windows) - self._lengths(self.by_toxic, windows)
             largest = np.sort(np.concatenate([largest, saved]))[-3:]
             many += int((saved > 2).sum())
-        return [min(largest[-1], 8.0), min(largest.sum(), 15.0), float(np.log1p(many))]
+            total += int(saved.sum())
+        share = max(0, total) / len(data)
+        return [min(largest[-1], 8.0), min(largest.sum(), 15.0), float(np.log1p(many)), min(100 * share, 4.0), float(np.log1p(1000 * share))]
 
 
 @dataclass
@@ -150,15 +171,17 @@ def fit(texts: list[str], targets: list[int]) -> ToxicityModel:
     for i, (text, target) in enumerate(zip(texts, targets, strict=True)):
         if i % 3:
             kinds[target].append(plain(text))
+    if len(set(targets)) < 2:
+        return ToxicityModel(b"", b"", np.zeros(FEATURES))
     toxic, ordinary = typical_passages(kinds[1], kinds[0]), typical_passages(kinds[0], kinds[1])
     distance = CompressionDistance(toxic, ordinary)
-    x = np.array([[1.0, *distance.features(t)] for t in texts[::3]]).reshape(-1, 4)
+    x = np.array([[1.0, *distance.features(t)] for t in texts[::3]]).reshape(-1, FEATURES)
     y = np.array(targets[::3], float)
-    weights = np.zeros(4)
+    weights = np.zeros(FEATURES)
     for _ in range(30):  # Newton's method on the log loss, with a slight pull towards zero
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
         slope = x.T @ (y - p) - 0.05 * weights
-        weights += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.05 * np.eye(4), slope)
+        weights += np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.05 * np.eye(FEATURES), slope)
     return ToxicityModel(toxic, ordinary, weights)
 
 
@@ -169,7 +192,7 @@ class Judge:
         self.weights, self.distance = model.weights, CompressionDistance(model.toxic, model.ordinary)
 
     def __call__(self, texts: pa.Array) -> np.ndarray:
-        x = np.array([[1.0, *self.distance.features(t.as_py() or "")] for t in texts]).reshape(-1, 4)
+        x = np.array([[1.0, *self.distance.features(t.as_py() or "")] for t in texts]).reshape(-1, FEATURES)
         return 1 / (1 + np.exp(-np.clip(x @ self.weights, -30, 30)))
 
 

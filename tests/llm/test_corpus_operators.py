@@ -296,3 +296,24 @@ assert first is second and first(["one two"])[0]
 """
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, check=True, timeout=120)
+
+
+def test_toxic_word_beginnings_are_learned():
+    """Made-up texts: abuse begins one word in twenty with a stem that others have only now and then."""
+    draw = random.Random(11)
+    parts = ["ka", "lo", "mi", "ter", "nu", "ves", "or", "ghi", "pal", "dro"]
+
+    def text(rate):
+        words = ("".join(draw.choices(parts, k=draw.randint(1, 4))) for _ in range(200))
+        return " ".join("zugro" + w if draw.random() < rate else w for w in words)
+
+    marked = [i % 4 == 0 for i in range(400)]
+    texts = [text(0.05 if m else 0.0005) for m in marked]
+    judge = toxicity.Judge(toxicity.fit(texts[:300], marked[:300]))
+    assert np.mean((judge(pa.array(texts[300:])) > 0.5) == np.array(marked[300:])) > 0.97
+
+
+@pytest.mark.parametrize("targets", [[], [0] * 6, [1] * 6])
+def test_toxicity_without_labels_of_both_kinds(targets):
+    judge = toxicity.Judge(toxicity.fit(["some plain words"] * len(targets), targets))
+    assert list(judge(pa.array(["some plain words", "", None]))) == [0.5] * 3
