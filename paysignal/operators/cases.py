@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysignal.functions.months import py_add_months
+from paysignal.functions.text import clean_tokens, strip_escapes_and_digits
 from paysignal.operators.components import components
 from paysignal.operators.model import global_rank
 from paysignal.operators.scorers import TermWeightScorer
@@ -53,3 +54,40 @@ def case_files(
     first = ordered.groupBy(*PAIR).agg(F.min("_place").alias("_first"))
     placed = ordered.join(first, PAIR).withColumn("position", F.col("_place") - F.col("_first") + 1)
     return placed.select(*PAIR, "position", *wanted)
+
+
+def replacement_senders(clean: DataFrame, labels: DataFrame) -> DataFrame:
+    """Customers who begin to pay a confirmed victim after the abuser did, and share words with that abuser.
+
+    ``labels`` holds one current label per relationship-month. Words weigh the
+    more the fewer relationships use them; ``likeness`` is the weight of the
+    words that both senders use with this receiver against that of the words
+    that either uses (0 to 1).
+    """
+    first_paid = clean.groupBy(*PAIR).agg(F.min("tx_date").alias("first_paid_at"))
+    words = F.explode(clean_tokens(strip_escapes_and_digits(F.col("tx_description")))).alias("word")
+    used = clean.select(*PAIR, words).distinct()
+    relationships = F.broadcast(first_paid.agg(F.count("*").alias("_all")))  # one row
+    weights = used.groupBy("word").agg(F.count("*").alias("_using")).crossJoin(relationships)
+    weights = weights.select("word", F.log(F.col("_all") / F.col("_using")).alias("weight"))
+
+    confirmed = labels.where(F.col("label") == 1).select(*PAIR).distinct()
+    victims = confirmed.select("receiver_id").distinct()
+    used = used.join(victims, "receiver_id", "left_semi").join(weights, "word")
+    totals = used.groupBy(*PAIR).agg(F.sum("weight").alias("total"))
+    senders = first_paid.join(totals, PAIR)
+    used = used.join(first_paid, PAIR)
+
+    abusers = used.join(confirmed, PAIR, "left_semi")
+    others = used.select("receiver_id", "word", F.col("sender_id").alias("candidate_id"), F.col("first_paid_at").alias("_later"))
+    others = others.where("candidate_id != receiver_id")
+    shared = abusers.join(others, ["receiver_id", "word"]).where("_later > first_paid_at")
+    shared = shared.groupBy(*PAIR, "candidate_id", F.col("_later").alias("first_paid_at")).agg(
+        F.count("*").alias("shared_words"), F.sum("weight").alias("_shared")
+    )
+    own = senders.select(*PAIR, F.col("total").alias("_own"))
+    theirs = senders.select("receiver_id", F.col("sender_id").alias("candidate_id"), F.col("total").alias("_theirs"))
+    either = F.col("_own") + F.col("_theirs") - F.col("_shared")
+    likeness = F.when(either > 0, F.least(F.col("_shared") / either, F.lit(1.0))).otherwise(0.0)
+    both = shared.join(own, PAIR).join(theirs, ["receiver_id", "candidate_id"])
+    return both.select(*PAIR, "candidate_id", "first_paid_at", "shared_words", likeness.alias("likeness"))

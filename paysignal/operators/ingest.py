@@ -71,6 +71,28 @@ def clean_payments(raw: DataFrame) -> DataFrame:
     return clean_rows(latest_versions(raw))
 
 
+def without_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """``rows`` whose sender and receiver are not among ``customers`` (column ``customer_id``)."""
+    columns = rows.columns
+    for party in ("sender_id", "receiver_id"):
+        rows = rows.join(customers.select(F.col("customer_id").alias(party)), party, "left_anti")
+    return rows.select(*columns)
+
+
+def rows_per_customer(rows: DataFrame, customers: DataFrame, *keys: str) -> DataFrame:
+    """How many ``rows`` name each of ``customers`` (per value of ``keys``); a payment to oneself counts once."""
+    parties = F.explode(F.array_distinct(F.array("sender_id", "receiver_id"))).alias("customer_id")
+    counts = rows.select(*keys, parties).groupBy(*keys, "customer_id").agg(F.count("*").alias("rows"))
+    return counts.join(customers.select("customer_id"), "customer_id", "left_semi")
+
+
+def inactive_customers(clean: DataFrame, since: int) -> DataFrame:
+    """Customers of ``clean`` without a payment, sent or received, in month ``since`` (yyyymm) or later."""
+    parties = F.explode(F.array("sender_id", "receiver_id")).alias("customer_id")
+    last = clean.select("year_month", parties).groupBy("customer_id").agg(F.max("year_month").alias("last"))
+    return last.where(F.col("last") < since).select("customer_id")
+
+
 def parse_amounts(raw: DataFrame) -> DataFrame:
     """Each distinct non-null amount text with its parsed value and validity."""
     distinct = raw.select("amount").filter(F.col("amount").isNotNull()).distinct()

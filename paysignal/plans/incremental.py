@@ -20,6 +20,10 @@ stopped anywhere is finished from its journal by the next merge, and a batch
 that is delivered again after it was merged changes nothing. The batch job
 records a run in an append-only log only after all steps succeed; the next run
 starts after the last recorded load time.
+
+Customers can be deleted from a store for good (:meth:`EdgeMonthStore.forget`).
+A deletion has a journal too, so the next merge or deletion finishes a stopped
+one, and merges leave out what they load for deleted customers.
 """
 
 from __future__ import annotations
@@ -33,16 +37,19 @@ from pyspark.sql import functions as F
 from paysignal.operators import edges as E
 from paysignal.operators import ingest as I
 from paysignal.operators.features import transaction_features
+from paysignal.operators.scaling import emotion_rates, scaling_bounds
 from paysignal.operators.scorers import TextScorers
 from paysignal.plans.pipeline import read_clean, read_edge_months, write_edge_months
 from paysignal.schema import EDGE_FEATURES, PAIR_MONTH, RAW_PAYMENTS
 from paysignal.session import work_root
 from paysignal.sources.sinks import (
+    COPIES,
     current_copy,
     empty_partitions,
     is_committed,
     overwrite_partitions,
     replace_table,
+    subfolders,
     table_exists,
     write_table,
 )
@@ -94,6 +101,14 @@ class EdgeMonthStore:
     def pending_path(self) -> str:
         return f"{self.root}/pending"
 
+    @property
+    def forgotten_path(self) -> str:
+        return f"{self.root}/forgotten"
+
+    @property
+    def bounds_path(self) -> str:
+        return f"{self.root}/bounds"
+
     def journal_path(self, key: str) -> str:
         safe = "".join(ch if ch.isalnum() or ch in "-_" else "-" for ch in key)
         return f"{self.root}/journal/{safe}"
@@ -108,6 +123,11 @@ class EdgeMonthStore:
     def edge_months(self) -> DataFrame:
         return read_edge_months(self.spark, self.edges_path)
 
+    def forgotten(self) -> DataFrame | None:
+        """Customers deleted so far, or None."""
+        path = current_copy(self.spark, self.forgotten_path)
+        return self.spark.read.parquet(path) if path else None
+
     # ------------------------------------------------------------ merging
 
     def merge_batch(self, batch_raw: DataFrame, key: str, edges: bool = True) -> MergeResult:
@@ -158,18 +178,32 @@ class EdgeMonthStore:
                 .filter(F.col("_stored_at").isNull() | (F.col("loaded_at") > F.col("_stored_at")))
                 .drop("_stored_at")
             )
-        write_table(newer, f"{journal}/changed")
-        newer = self.spark.read.parquet(f"{journal}/changed")
-        affected = I.clean_rows(newer).select(*PAIR_MONTH)
+        forgotten = self.forgotten()
+        write_table(newer if forgotten is None else I.without_customers(newer, forgotten), f"{journal}/changed")
+        changed = self.spark.read.parquet(f"{journal}/changed")
+        if forgotten is not None:
+            # These versions aren't stored, but still replace the stored ones.
+            write_table(newer.select("txn_id").join(changed, "txn_id", "left_anti"), f"{journal}/left_out")
+        affected = I.clean_rows(changed).select(*PAIR_MONTH)
         if have_clean:
-            replaced = self.clean().join(newer.select("txn_id"), "txn_id", "left_semi")
+            replaced = self.clean().join(self._replaced_ids(journal), "txn_id", "left_semi")
             affected = affected.unionByName(replaced.select(*PAIR_MONTH))
         write_table(affected.distinct(), f"{journal}/affected")
 
+    def _replaced_ids(self, journal: str) -> DataFrame:
+        """Payments whose stored versions a merge replaces or removes."""
+        ids = self.spark.read.parquet(f"{journal}/changed").select("txn_id")
+        if is_committed(self.spark, f"{journal}/left_out"):
+            ids = ids.union(self.spark.read.parquet(f"{journal}/left_out"))
+        return ids
+
     def _apply(self, journal: str, edges: bool) -> None:
         """Bring the stored tables up to date with a journal; may be repeated after a stop."""
+        if is_committed(self.spark, f"{journal}/customers"):
+            self._delete(journal)
+            return
         newer = self.spark.read.parquet(f"{journal}/changed")
-        ids = newer.select("txn_id")
+        ids = self._replaced_ids(journal)
         months = self._journal_months(journal)
 
         def clean_payments() -> DataFrame:
@@ -210,6 +244,86 @@ class EdgeMonthStore:
         others = self.edge_months().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_anti")
         return others.unionByName(fresh)
 
+    # ------------------------------------------------------------ deleting customers
+
+    def _month_tables(self) -> dict[str, tuple[str, Callable[[], DataFrame]]]:
+        tables = {"clean": (self.clean_path, self.clean), "edges": (self.edges_path, self.edge_months)}
+        return {name: t for name, t in tables.items() if table_exists(self.spark, t[0])}
+
+    def forget(self, customers: DataFrame) -> DataFrame:
+        """Delete every stored row that names one of ``customers`` (column ``customer_id``), and ignore them from now on.
+
+        Returns how many clean payments, quarantined rows and edge months named
+        each of them; a row with two listed customers counts for both. Null ids
+        and repeats in the list don't count. A request made again gives the
+        counts of its first run. Results that other jobs wrote elsewhere stay.
+        """
+        work_root(self.spark)
+        self._finish_pending(table_exists(self.spark, self.edges_path))
+        wanted = customers.select("customer_id").where("customer_id IS NOT NULL").distinct()
+        contents = wanted.agg(F.count("*"), F.sum(F.xxhash64("customer_id").cast("decimal(38,0)"))).first()
+        journal = self.journal_path(f"forget-{contents[0]}-{contents[1]}")
+        if not is_committed(self.spark, f"{journal}/done"):
+            write_table(wanted, f"{journal}/customers")
+            listed = self.spark.read.parquet(f"{journal}/customers")
+            tables = {name: read() for name, (_, read) in self._month_tables().items()}
+            for name, rows in tables.items():
+                months = I.rows_per_customer(rows, listed, "year_month").select("year_month").distinct()
+                write_table(months, f"{journal}/{name}_months")
+            if current_copy(self.spark, self.quarantine_path):
+                tables["quarantine"] = self.quarantine()
+            counts = listed
+            for name, column in (("clean", "payments"), ("quarantine", "quarantined"), ("edges", "edge_months")):
+                if name in tables:
+                    found = I.rows_per_customer(tables[name], listed).withColumnRenamed("rows", column)
+                    counts = counts.join(found, "customer_id", "left")
+                else:
+                    counts = counts.withColumn(column, F.lit(0).cast("bigint"))
+            write_table(counts.fillna(0), f"{journal}/counts")
+            replace_table(self.spark.createDataFrame([(journal,)], "journal string"), self.pending_path)
+            self._delete(journal)
+        return self.spark.read.parquet(f"{journal}/counts")
+
+    def _delete(self, journal: str) -> None:
+        """Carry out a journalled deletion; may be repeated after a stop."""
+        listed, known = self.spark.read.parquet(f"{journal}/customers"), self.forgotten()
+        replace_table(listed if known is None else listed.union(known).distinct(), self.forgotten_path)
+        for name, (path, read) in self._month_tables().items():
+            months = [r["year_month"] for r in self.spark.read.parquet(f"{journal}/{name}_months").collect()]
+            if months:
+                rows = I.without_customers(read().where(F.col("year_month").isin(months)), listed)
+                self._replace_months(lambda rows=rows: rows, f"{journal}/{name}", path, months)
+        if current_copy(self.spark, self.quarantine_path):
+            for _ in COPIES:  # the older copy holds deleted rows as well
+                replace_table(I.without_customers(self.quarantine(), listed), self.quarantine_path)
+        if table_exists(self.spark, self.edges_path):
+            write_table(scaling_bounds(emotion_rates(self.edge_months())).coalesce(1), self.bounds_path)
+        others = [j for j in subfolders(self.spark, f"{self.root}/journal") if j != journal.rsplit("/", 1)[-1]]
+        for other in others:
+            self._clean_journal(f"{self.root}/journal/{other}", listed, f"{journal}/of-{other}")
+        write_table(self.spark.range(1), f"{journal}/done")
+        for name in ["clean", "edges", *[f"of-{other}/{part}" for other in others for part in ("changed", "affected")]]:
+            self._empty(f"{journal}/{name}")
+
+    def _empty(self, path: str) -> None:
+        """Overwrite the contents of a finished journal that nothing reads any more."""
+        if is_committed(self.spark, path):
+            write_table(self.spark.range(0), path)
+
+    def _clean_journal(self, journal: str, listed: DataFrame, copy: str) -> None:
+        """Take customers out of what a finished merge or deletion left behind."""
+        for part in ("changed", "affected"):
+            if is_committed(self.spark, f"{copy}/{part}") or is_committed(self.spark, f"{journal}/{part}"):
+                if not is_committed(self.spark, f"{copy}/{part}"):
+                    write_table(I.without_customers(self.spark.read.parquet(f"{journal}/{part}"), listed), f"{copy}/{part}")
+                write_table(self.spark.read.parquet(f"{copy}/{part}"), f"{journal}/{part}")
+        for part in ("clean", "edges"):
+            self._empty(f"{journal}/{part}")
+        for left in subfolders(self.spark, journal):
+            if left.startswith("of-"):
+                for part in ("changed", "affected"):
+                    self._empty(f"{journal}/{left}/{part}")
+
     # ------------------------------------------------------------ repeated batch runs
 
     def last_merged(self):

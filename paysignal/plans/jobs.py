@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from paysignal.operators import model as M
 from paysignal.operators import panel as P
 from paysignal.operators import reviews as R
 from paysignal.operators import sketches as K
+from paysignal.operators.adapt import adapt_model
 from paysignal.operators.drift import feature_drift
 from paysignal.operators.model_scorers import PretrainedScorer
 from paysignal.operators.rule_sentiment import RuleSentimentScorer
@@ -33,7 +35,7 @@ from paysignal.operators.scorers import SentimentScorer, TermWeightScorer, TextS
 from paysignal.plans.backtest import backtest
 from paysignal.plans.periods import score_period
 from paysignal.plans.pipeline import LONG_LAG, SHORT_LAG, RelationshipPipeline, backfill_scores
-from paysignal.schema import PAIR, PAIR_MONTH, RATE_FEATURES, matrix_features
+from paysignal.schema import INTERCEPT, PAIR, PAIR_MONTH, RATE_FEATURES, matrix_features
 from paysignal.session import source_tag, work_path
 from paysignal.sources.sinks import is_committed, stored, write_messages_csv, write_predictions_csv, write_table
 from paysignal.sources.tables import Tables
@@ -408,6 +410,12 @@ def link_related_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.link_related_cases(L.resolve_labels(_tables(spark, tables_dir).abuse_labels))
 
 
+def find_replacement_senders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who may be a confirmed abuser's second account: they pay the victim later, in the same words."""
+    t = _tables(spark, tables_dir)
+    return C.replacement_senders(stored(_clean(t), "clean"), L.resolve_labels(t.abuse_labels))
+
+
 def resolve_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current label per reviewed relationship-month."""
     return L.resolve_labels(_tables(spark, tables_dir).abuse_labels)
@@ -470,6 +478,30 @@ def train_abuse_classifier(spark: SparkSession, tables_dir: str, train_until: in
     return pred
 
 
+def adapt_supplied_model(spark: SparkSession, tables_dir: str, hold: float = 1.0, train_until: int = TRAIN_UNTIL) -> DataFrame:
+    """The supplied long model's weights, and those that the reviews up to ``train_until`` justify.
+
+    The adapted model is saved as a coefficient table under the job's folder,
+    next to test metrics of both models on the later labelled months.
+    """
+    store = _store(spark, "adapt_supplied_model", tables_dir)
+    supplied = M.LogisticModel.from_table(_tables(spark, tables_dir).model_coefs, "long")
+    cases = _training_wide(spark, tables_dir, "adapt_supplied_model").where("label IS NOT NULL")
+    supplied.require_features(cases.columns)
+    cases = stored(cases, "cases")
+    adapted = adapt_model(supplied, cases.where(F.col("year_month") <= train_until), hold)
+    pairs = [(INTERCEPT, supplied.intercept, adapted.intercept)]
+    pairs += [(f, supplied.weights[f], adapted.weights[f]) for f in supplied.features]
+    weights = spark.createDataFrame(pairs, "feature string, supplied_weight double, adapted_weight double")
+    write_table(weights.select(F.lit("long").alias("model"), "feature", F.col("adapted_weight").alias("weight")), f"{store}/model")
+    later = cases.where(F.col("year_month") > train_until)
+    tests = [M.evaluate(m.score(later, [*PAIR_MONTH, "label"])).withColumn("weights", F.lit(n)) for n, m in (("supplied", supplied), ("adapted", adapted))]
+    write_table(tests[0].union(tests[1]), f"{store}/test_metrics")
+    for row in spark.read.parquet(f"{store}/test_metrics").collect():
+        log.info("%s weights: ROC AUC %s on later months", row["weights"], row["roc_auc"])
+    return weights
+
+
 def score_with_trained_model(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
     """Ranked probabilities of the score month from the classifier that training saved, also written as CSV.
 
@@ -539,6 +571,24 @@ def merge_late_payments(spark: SparkSession, tables_dir: str, months_per_run: in
     return store.edge_months()
 
 
+def forget_customers(spark: SparkSession, tables_dir: str, customers: DataFrame | None = None, months: int = 6) -> DataFrame:
+    """Delete customers from stored payments and edge months, and say how many rows named each.
+
+    Works on a copy of its own, so the tables of other jobs stay. Without a list
+    (column ``customer_id``) it deletes those inactive in the latest ``months`` months.
+    """
+    from paysignal.functions.months import py_add_months
+    from paysignal.plans.incremental import EdgeMonthStore
+
+    t = _tables(spark, tables_dir)
+    store = EdgeMonthStore(spark, f"{_store(spark, 'forget_customers', tables_dir)}/{uuid.uuid4().hex}", _scorers(t))
+    store.merge_batch(t.payments, "all")
+    if customers is None:
+        latest = store.clean().agg(F.max("year_month")).first()[0]
+        customers = I.inactive_customers(store.clean(), py_add_months(latest, 1 - months) if latest else 0)
+    return store.forget(customers)
+
+
 def rebuild_month_partition(spark: SparkSession, tables_dir: str, year_month: int | None = None) -> DataFrame:
     """Recompute one month of the stored edge-month table from all current payments."""
     from paysignal.plans.incremental import rebuild_month
