@@ -1,10 +1,11 @@
 """Relationship aggregates: per (sender, receiver, day) and per (sender, receiver, month).
 
-All aggregates are partial-aggregated before the shuffle. The exact medians and
-percentiles use Spark's ``percentile``, whose buffer is a value-to-count map:
-a busy relationship costs memory in proportion to its number of distinct
-values (bounded by its distinct descriptions), not its number of payments, so
-a hot pair does not blow up a task.
+Counts, sums and extremes are partial-aggregated before the shuffle. The full
+month aggregate brings the payments of a relationship-month together first and
+takes its exact medians and percentiles from one list of their values, which
+costs a fraction of the time of one value-to-count map per feature. The list
+takes about a hundred bytes a payment of one relationship in one month; with
+``approx_percentiles`` it holds only the four text lengths.
 
 The month aggregate and the day-level cadence aggregate are both
 hash-partitioned on (sender, receiver, month), so joining them adds no shuffle.
@@ -54,21 +55,23 @@ def _amount_mean() -> Column:
     return F.avg(F.coalesce(F.col("amount"), F.lit(0.0))).alias("amount_mean")
 
 
+def _mean_aggs() -> list[Column]:
+    return [F.avg(c).alias(f"{c}_mean") for c in MEAN_FLAGS]
+
+
+def _extreme_aggs() -> list[Column]:
+    return [f(c).alias(f"{c}_{name}") for c in SPREAD_FEATURES for name, f in (("min", F.min), ("max", F.max))]
+
+
 def _spread_aggs() -> list[Column]:
+    """Minimum, maximum and median of each text length, in this order."""
     out = []
     for c in SPREAD_FEATURES:
-        out += [
-            F.min(c).alias(f"{c}_min"),
-            F.max(c).alias(f"{c}_max"),
-            F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(f"{c}_median"),
-        ]
+        median = F.percentile(F.col(c).cast("double"), F.lit(0.5)).alias(f"{c}_median")
+        out += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max"), median]
     return out
 
 
-def _text_aggs() -> list[Column]:
-    return [F.avg(c).alias(f"{c}_mean") for c in MEAN_FLAGS] + _spread_aggs()
-
-
 def _emotion_aggs() -> list[Column]:
     return [F.sum(e).alias(f"{e}_sum") for e in SUMMED_EMOTIONS] + [
         F.max("joy").cast("int").alias("joy_max"),
@@ -89,7 +92,7 @@ def _percentile_aggs(approx: bool = False) -> list[Column]:
 def edge_month_text_aggregates(features: DataFrame) -> DataFrame:
     """Payment count, mean amount (null as 0) and surface-text summaries per relationship-month."""
     return features.groupBy(*PAIR_MONTH).agg(
-        F.count(F.lit(1)).alias("num_trans_sum"), _amount_mean(), *_text_aggs()
+        F.count(F.lit(1)).alias("num_trans_sum"), _amount_mean(), *_mean_aggs(), *_spread_aggs()
     )
 
 
@@ -109,15 +112,30 @@ def edge_month_toxicity_percentiles(features: DataFrame, approx: bool = False) -
     return features.groupBy(*PAIR_MONTH).agg(*_percentile_aggs(approx))
 
 
+def interpolated_percentile(values: Column, p: float) -> Column:
+    """The percentile of an array without nulls, linear between neighbouring values like Spark's ``percentile``."""
+    ordered, last = F.sort_array(values), F.size(values) - 1
+    position = last * F.lit(p)
+    below = F.floor(position).cast("int")
+    return (below + 1 - position) * F.get(ordered, below) + (position - below) * F.get(ordered, F.least(below + 1, last))
+
+
 def edge_month_features(features: DataFrame, approx_percentiles: bool = False) -> DataFrame:
     """The unscaled 39-feature row of every relationship-month with payments."""
-    main = features.groupBy(*PAIR_MONTH).agg(
+    wanted = {f"{c}_median": (c, 0.5) for c in SPREAD_FEATURES}
+    if not approx_percentiles:
+        wanted |= {f"{c}_percentile": (c, PERCENTILE) for c in TOXICITY_CLASSES}
+    listed = F.struct(*[F.col(c).cast("double").alias(c) for c, _ in wanted.values()])
+    main = features.repartition(*PAIR_MONTH).groupBy(*PAIR_MONTH).agg(
         F.count(F.lit(1)).alias("num_trans_sum"),
         _amount_mean(),
-        *_text_aggs(),
+        *_mean_aggs(),
+        *_extreme_aggs(),
         *_emotion_aggs(),
-        *_percentile_aggs(approx_percentiles),
+        *(_percentile_aggs(approx=True) if approx_percentiles else []),
+        F.collect_list(listed).alias("_values"),
     )
+    main = main.withColumns({name: interpolated_percentile(F.col(f"_values.{c}"), p) for name, (c, p) in wanted.items()})
     cadence = edge_month_cadence(features)
     return main.join(cadence, PAIR_MONTH, "inner").select(*PAIR_MONTH, *EDGE_FEATURES)
 

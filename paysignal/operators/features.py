@@ -1,8 +1,8 @@
 """Per-payment and per-description text features.
 
-Surface features are native expressions on each row. Sentiment, toxicity and
-emotion are scored once for each distinct text (one shuffle of the texts with
-map-side combining), because descriptions repeat heavily.
+Surface features are native expressions. Payments get these, sentiment, toxicity
+and emotion from a table of the distinct texts (one shuffle of the texts with
+map-side combining).
 """
 
 from __future__ import annotations
@@ -31,12 +31,13 @@ def with_surface_features(df: DataFrame, text_col: str = "tx_description", compa
 def transaction_features(clean: DataFrame, scorers: TextScorer, compat: bool = False) -> DataFrame:
     """Surface, sentiment, toxicity and emotion features for every clean payment.
 
-    Every feature is a pure function of the description. Surface features are
-    computed in place. Scores are computed once for each distinct text and
-    joined back; a caller that reads none of them pays for no join.
+    Every feature is a pure function of the description, so all are computed
+    once for each distinct text and joined back; a caller that reads none of
+    them pays for no join. Clean payments have no null descriptions.
     """
     base = clean.select("txn_id", "sender_id", "receiver_id", "tx_date", "year_month", "amount", "tx_description")
-    out = scorers.expand(with_surface_features(base, compat=compat), "tx_description")
+    texts = with_surface_features(scorers.score(base, "tx_description"), compat=compat)
+    out = base.join(texts, "tx_description", "left")
     return out.withColumn("num_trans", F.lit(1)).select(*TRANSACTION_FEATURE_COLUMNS)
 
 

@@ -13,7 +13,7 @@ from paysignal.operators import panel as P
 from paysignal.operators.features import transaction_features
 from paysignal.operators.scorers import SentimentScorer, TermWeightScorer, TextScorers
 from paysignal.plans.pipeline import RelationshipPipeline
-from paysignal.schema import CARRIED_FEATURES, EDGE_FEATURES, TOXICITY_CLASSES, matrix_features
+from paysignal.schema import CARRIED_FEATURES, EDGE_FEATURES, PAIR_MONTH, SPREAD_FEATURES, TOXICITY_CLASSES, matrix_features
 from tests.helpers import raw_payments
 
 # Payments made up for the test: a reply (2 -> 1), a gap month and a year end
@@ -99,6 +99,20 @@ def test_percentile_interpolates(spark):
     assert row["toxicity_percentile"] == 5.5
 
 
+def test_edge_month_percentiles_equal_those_of_spark(spark):
+    """Texts are scored once each, and percentiles need no map of values per feature."""
+    payments = [(i, "word " * (i % 7 + 1) + "x" * (i % 5), 1, 2 + i % 3, "2023-01-05 10:00:00", "1.00") for i in range(40)]
+    rows = spark.createDataFrame(payments, "txn_id long, tx_description string, sender_id long, receiver_id long, at string, amount string")
+    at = F.col("at").cast("timestamp_ntz")
+    feats = transaction_features(I.clean_payments(rows.select("*", at.alias("tx_date"), at.alias("loaded_at")).drop("at")), scorers(spark))
+    edges = E.edge_month_features(feats)
+    names = [f"{c}_median" for c in SPREAD_FEATURES] + [f"{c}_percentile" for c in TOXICITY_CLASSES]
+    expected = E.edge_month_text_aggregates(feats).join(E.edge_month_toxicity_percentiles(feats), PAIR_MONTH)
+    assert sorted(edges.select(*PAIR_MONTH, *names).collect()) == sorted(expected.select(*PAIR_MONTH, *names).collect())
+    plan = edges._jdf.queryExecution().executedPlan().toString()
+    assert "percentile(" not in plan
+
+
 def pipeline(spark, raw, scratch_dir):
     return RelationshipPipeline(spark, raw, scorers(spark), f"{scratch_dir}/store")
 
