@@ -146,7 +146,8 @@ def feature_matrix(
         "receiver_id",
         add_months_ym(F.col("year_month"), F.col("offset")).alias("score_month"),
         "offset",
-        *EDGE_FEATURES,
+        # Earlier months give a matrix only their carried features.
+        *[F.col(c) if c in CARRIED_FEATURES else F.when(F.col("offset") == 0, F.col(c)).alias(c) for c in EDGE_FEATURES],
     )
     if score_months is not None:
         own = own.filter(F.col("score_month").isin(score_months))
@@ -157,11 +158,11 @@ def feature_matrix(
             F.col("sender_id").alias("receiver_id"),
             F.col("year_month").alias("score_month"),
             F.lit(0).alias("offset"),
-            *[F.col(c) for c in EDGE_FEATURES],
+            *CARRIED_FEATURES,
         )
         if score_months is not None:
             rev = rev.filter(F.col("score_month").isin(score_months))
-        parts = parts.unionByName(rev.withColumn("reply", F.lit(True)))
+        parts = parts.unionByName(rev.withColumn("reply", F.lit(True)), allowMissingColumns=True)
     is_own0 = (F.col("offset") == 0) & ~F.col("reply")
     aggs = [F.max(F.when(is_own0, F.lit(1))).alias("_active")]
     aggs += [_pick(is_own0, f).alias(f) for f in EDGE_FEATURES]
@@ -172,7 +173,9 @@ def feature_matrix(
     for i in range(1, lag + 1):
         cond = (F.col("offset") == i) & ~F.col("reply")
         aggs += [_pick(cond, c).alias(lag_prefix(i) + c) for c in CARRIED_FEATURES]
-    grouped = parts.groupBy("sender_id", "receiver_id", "score_month").agg(*aggs)
+    # The pieces of a group come from different months, so they are put together only after the shuffle.
+    keys = ["sender_id", "receiver_id", "score_month"]
+    grouped = parts.repartition(*keys).groupBy(*keys).agg(*aggs)
     feats = matrix_features(lag)
     return grouped.filter(F.col("_active").isNotNull()).select(
         "sender_id",
