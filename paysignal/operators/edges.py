@@ -2,13 +2,10 @@
 
 Counts, sums and extremes are partial-aggregated before the shuffle. The full
 month aggregate brings the payments of a relationship-month together first and
-takes its exact medians and percentiles from one list of their values, which
-costs a fraction of the time of one value-to-count map per feature. The list
-takes about a hundred bytes a payment of one relationship in one month; with
-``approx_percentiles`` it holds only the four text lengths.
-
-The month aggregate and the day-level cadence aggregate are both
-hash-partitioned on (sender, receiver, month), so joining them adds no shuffle.
+takes its exact medians, percentiles and busiest day from one list of their
+values, which costs a fraction of the time of one value-to-count map per feature.
+The list takes about a hundred bytes a payment of one relationship in one month;
+with ``approx_percentiles`` it holds only the day and the four text lengths.
 """
 
 from __future__ import annotations
@@ -120,12 +117,24 @@ def interpolated_percentile(values: Column, p: float) -> Column:
     return (below + 1 - position) * F.get(ordered, below) + (position - below) * F.get(ordered, F.least(below + 1, last))
 
 
+def most_repeats(ordered: Column) -> Column:
+    """How often the most frequent value of a sorted array without nulls occurs."""
+
+    def step(seen: Column, value: Column) -> Column:
+        run = F.when(seen["value"] == value, seen["run"] + 1).otherwise(F.lit(1))
+        return F.struct(value.alias("value"), run.alias("run"), F.greatest(seen["most"], run).alias("most"))
+
+    start = F.struct(F.get(ordered, F.lit(0)).alias("value"), F.lit(0).alias("run"), F.lit(0).alias("most"))
+    return F.aggregate(ordered, start, step, lambda seen: seen["most"])
+
+
 def edge_month_features(features: DataFrame, approx_percentiles: bool = False) -> DataFrame:
     """The unscaled 39-feature row of every relationship-month with payments."""
     wanted = {f"{c}_median": (c, 0.5) for c in SPREAD_FEATURES}
     if not approx_percentiles:
         wanted |= {f"{c}_percentile": (c, PERCENTILE) for c in TOXICITY_CLASSES}
-    listed = F.struct(*[F.col(c).cast("double").alias(c) for c, _ in wanted.values()])
+    day = F.to_date("tx_date")
+    listed = F.struct(day.alias("day"), *[F.col(c).cast("double").alias(c) for c, _ in wanted.values()])
     main = features.repartition(*PAIR_MONTH).groupBy(*PAIR_MONTH).agg(
         F.count(F.lit(1)).alias("num_trans_sum"),
         _amount_mean(),
@@ -133,11 +142,14 @@ def edge_month_features(features: DataFrame, approx_percentiles: bool = False) -
         *_extreme_aggs(),
         *_emotion_aggs(),
         *(_percentile_aggs(approx=True) if approx_percentiles else []),
+        F.datediff(F.max(day), F.min(day)).alias("day_between_max_min"),
         F.collect_list(listed).alias("_values"),
     )
     main = main.withColumns({name: interpolated_percentile(F.col(f"_values.{c}"), p) for name, (c, p) in wanted.items()})
-    cadence = edge_month_cadence(features)
-    return main.join(cadence, PAIR_MONTH, "inner").select(*PAIR_MONTH, *EDGE_FEATURES)
+    days = F.col("_values.day")
+    cadence = {"date": F.size(F.array_distinct(days)), "max_trans_in_day": most_repeats(F.sort_array(days))}
+    main = main.withColumns({name: count.cast("bigint") for name, count in cadence.items()})
+    return main.select(*PAIR_MONTH, *EDGE_FEATURES)
 
 
 AGGREGATES = {

@@ -33,13 +33,24 @@ def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per ``txn_id``: the row with the latest ``loaded_at``.
 
     Rows sharing ``txn_id`` and ``loaded_at`` are identical copies, so which of
-    them survives does not matter. This is one hash aggregation on ``txn_id``
-    with map-side combining (exact repeats collapse before the shuffle); the
+    them survives does not matter. Few payments come more than once, so versions
+    are compared only after the shuffle, which saves a sort of the whole feed; the
     key is a payment id, so no partition is hot.
     """
     cols = [c for c in raw.columns if c != "txn_id"]
     latest = F.max_by(F.struct(*cols), F.col("loaded_at"))
-    return raw.groupBy("txn_id").agg(latest.alias("_v")).select("txn_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
+    found = raw.repartition("txn_id").groupBy("txn_id").agg(latest.alias("_v"))
+    return found.select("txn_id", *[F.col(f"_v.{c}").alias(c) for c in cols])
+
+
+def unplaceable_ids(raw: DataFrame) -> DataFrame:
+    """Payments that have any version without a sender, receiver or date."""
+    return raw.filter(~is_placeable()).select("txn_id").distinct()
+
+
+def versions_of(raw: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``raw`` whose ``txn_id`` is among ``ids``."""
+    return raw.join(ids.withColumnRenamed("txn_id", "_id"), F.col("txn_id").eqNullSafe(F.col("_id")), "left_semi")
 
 
 def is_placeable() -> F.Column:

@@ -20,7 +20,6 @@ import json
 import logging
 from dataclasses import asdict, dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +31,7 @@ from paysignal.operators.model import LogisticModel, ranked_order
 from paysignal.operators.scaling import emotion_rates, scale_edge_months, scale_with_saved_bounds, scaling_bounds
 from paysignal.operators.scorers import TextScorer
 from paysignal.schema import PAIR, matrix_features
-from paysignal.sources.sinks import overwrite_partitions, write_predictions_csv, write_table
+from paysignal.sources.sinks import overwrite_partitions, stored, write_predictions_csv, write_table
 
 log = logging.getLogger(__name__)
 
@@ -46,16 +45,16 @@ SCORES_SCHEMA = (
 def ingest_payments(raw: DataFrame, out_dir: str, versioned: bool = True) -> tuple[str, str]:
     """Write clean payments (partitioned by ``year_month``) and the quarantine; return their paths.
 
-    The current versions are computed once (one shuffle on ``txn_id``) and
-    persisted for the two writes. Unless ``versioned``, every row is a payment.
+    The feed is shuffled once, on ``txn_id``, for the clean payments. The
+    quarantine resolves only payments that have an unplaceable version; their ids
+    are stored first, so that Spark knows how few they are and broadcasts them.
+    Unless ``versioned``, every row is a payment.
     """
-    current = (I.latest_versions(raw) if versioned else raw).persist(StorageLevel.MEMORY_AND_DISK)
     clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-    try:
-        write_table(I.clean_rows(current), clean_path, ["year_month"])
-        write_table(I.quarantine_rows(current), quarantine_path)
-    finally:
-        current.unpersist()
+    write_table(I.clean_rows(I.latest_versions(raw) if versioned else raw), clean_path, ["year_month"])
+    if versioned:
+        raw = I.latest_versions(I.versions_of(raw, stored(I.unplaceable_ids(raw), "unplaceable")))
+    write_table(I.quarantine_rows(raw), quarantine_path)
     return clean_path, quarantine_path
 
 

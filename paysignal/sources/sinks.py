@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysignal.session import work_path
 
+# Stored tables are written and read once or twice, so their size costs more than their compression.
+COMPRESSION = "zstd"
+
 
 def write_predictions_csv(df: DataFrame, path: str) -> None:
     """Write ranked predictions as CSV with a header, keeping the frame's order.
@@ -42,7 +45,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Overwrite a whole Parquet table."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -53,6 +56,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("compression", COMPRESSION)
         .partitionBy(*partition_by)
         .parquet(path)
     )

@@ -117,6 +117,14 @@ def pipeline(spark, raw, scratch_dir):
     return RelationshipPipeline(spark, raw, scorers(spark), f"{scratch_dir}/store")
 
 
+def test_edge_months_count_days_without_a_second_pass(spark, raw):
+    features = transaction_features(I.clean_payments(raw), scorers(spark)).localCheckpoint()
+    edges = E.edge_month_features(features)
+    assert "Join" not in edges._jdf.queryExecution().optimizedPlan().toString()
+    cadence = E.edge_month_cadence(features)
+    assert sorted(map(tuple, edges.select(*cadence.columns).collect())) == sorted(map(tuple, cadence.collect()))
+
+
 def test_matrix_january(spark, raw, scratch_dir):
     pipe = pipeline(spark, raw, scratch_dir)
     m = {(r["sender_id"], r["receiver_id"]): r for r in pipe.matrix(202301, 2).collect()}
