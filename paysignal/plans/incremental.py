@@ -15,7 +15,9 @@ table, so a newer unusable version still removes the older clean one.
 
 Restart safety: before a batch changes any stored table, its new versions and
 the relationship-months they affect are written to a journal, and so are the
-new contents of each table before they replace the old ones. A merge that was
+new contents of each table before they replace the old ones. Months that the
+store did not have yet replace nothing and are written straight from the new
+versions. A merge that was
 stopped anywhere is finished from its journal by the next merge, and a batch
 that is delivered again after it was merged changes nothing. The batch job
 records a run in an append-only log only after all steps succeed; the next run
@@ -47,6 +49,7 @@ from paysignal.sources.sinks import (
     current_copy,
     empty_partitions,
     is_committed,
+    list_partition_values,
     overwrite_partitions,
     replace_table,
     subfolders,
@@ -186,12 +189,15 @@ class EdgeMonthStore:
             write_table(newer.select("txn_id").join(changed, "txn_id", "left_anti"), f"{journal}/left_out")
         affected = I.clean_rows(changed).select(*PAIR_MONTH)
         if have_clean:
-            replaced = self.clean().join(self._replaced_ids(journal), "txn_id", "left_semi")
-            affected = affected.unionByName(replaced.select(*PAIR_MONTH))
+            replaced = self.clean().join(self._changed_ids(journal), "txn_id", "left_semi")
+            write_table(replaced.select("txn_id", *PAIR_MONTH), f"{journal}/replaced")
+            affected = affected.unionByName(self.spark.read.parquet(f"{journal}/replaced").select(*PAIR_MONTH))
         write_table(affected.distinct(), f"{journal}/affected")
+        known = [(int(v),) for v in list_partition_values(self.spark, self.clean_path, "year_month") if v.isdigit()]
+        write_table(self.spark.createDataFrame(known, "year_month int").coalesce(1), f"{journal}/known_months")
 
-    def _replaced_ids(self, journal: str) -> DataFrame:
-        """Payments whose stored versions a merge replaces or removes."""
+    def _changed_ids(self, journal: str) -> DataFrame:
+        """Payments of which a merge brings a newer version."""
         ids = self.spark.read.parquet(f"{journal}/changed").select("txn_id")
         if is_committed(self.spark, f"{journal}/left_out"):
             ids = ids.union(self.spark.read.parquet(f"{journal}/left_out"))
@@ -203,26 +209,34 @@ class EdgeMonthStore:
             self._delete(journal)
             return
         newer = self.spark.read.parquet(f"{journal}/changed")
-        ids = self._replaced_ids(journal)
         months = self._journal_months(journal)
+        stored = {r["year_month"] for r in self.spark.read.parquet(f"{journal}/known_months").collect()}
+        new, known = [m for m in months if m not in stored], [m for m in months if m in stored]
+
+        def arrived(months: list[int]) -> DataFrame:
+            return I.clean_rows(newer).select(*I.CLEAN_COLUMNS).filter(F.col("year_month").isin(months))
 
         def clean_payments() -> DataFrame:
-            new_clean = I.clean_rows(newer).select(*I.CLEAN_COLUMNS)
-            if not table_exists(self.spark, self.clean_path):
-                return new_clean
-            kept = self.clean().filter(F.col("year_month").isin(months)).join(ids, "txn_id", "left_anti")
-            return kept.unionByName(new_clean)
+            replaced = self.spark.read.parquet(f"{journal}/replaced").select("txn_id")
+            kept = self.clean().filter(F.col("year_month").isin(known)).join(replaced, "txn_id", "left_anti")
+            return kept.unionByName(arrived(known))
 
-        self._replace_months(clean_payments, f"{journal}/clean", self.clean_path, months)
+        if new:
+            overwrite_partitions(arrived(new), self.clean_path, ["year_month"])
+        if known:
+            self._replace_months(clean_payments, f"{journal}/clean", self.clean_path, known)
 
         unusable = I.quarantine_rows(newer)
         if current_copy(self.spark, self.quarantine_path):
-            unusable = self.quarantine().join(ids, "txn_id", "left_anti").unionByName(unusable)
+            unusable = self.quarantine().join(self._changed_ids(journal), "txn_id", "left_anti").unionByName(unusable)
         replace_table(unusable, self.quarantine_path)
 
         if edges:
-            affected = self.spark.read.parquet(f"{journal}/affected")
-            self._replace_months(lambda: self._edges_after(affected, months), f"{journal}/edges", self.edges_path, months)
+            if new:
+                overwrite_partitions(self._edges_of(self.clean().filter(F.col("year_month").isin(new))), self.edges_path, ["year_month"])
+            if known:
+                affected = self.spark.read.parquet(f"{journal}/affected").filter(F.col("year_month").isin(known))
+                self._replace_months(lambda: self._edges_after(affected, known), f"{journal}/edges", self.edges_path, known)
         write_table(self.spark.range(1), f"{journal}/done")
 
     def _replace_months(self, contents: Callable[[], DataFrame], journal: str, path: str, months: list[int]) -> None:
@@ -233,12 +247,14 @@ class EdgeMonthStore:
         overwrite_partitions(rows, path, ["year_month"])
         empty_partitions(rows, path, "year_month", _months_without_rows(rows, months))
 
-    def _edges_after(self, affected: DataFrame, months: list[int]) -> DataFrame:
-        """All edge months of ``months``, those in ``affected`` computed anew."""
+    def _edges_of(self, clean: DataFrame) -> DataFrame:
         if self.scorers is None:
             raise ValueError("text scorers are needed to maintain edge months")
-        clean_now = self.clean().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_semi")
-        fresh = E.edge_month_features(transaction_features(clean_now, self.scorers)).select(*PAIR_MONTH, *EDGE_FEATURES)
+        return E.edge_month_features(transaction_features(clean, self.scorers)).select(*PAIR_MONTH, *EDGE_FEATURES)
+
+    def _edges_after(self, affected: DataFrame, months: list[int]) -> DataFrame:
+        """All edge months of ``months``, those in ``affected`` computed anew."""
+        fresh = self._edges_of(self.clean().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_semi"))
         if not table_exists(self.spark, self.edges_path):
             return fresh
         others = self.edge_months().filter(F.col("year_month").isin(months)).join(affected, PAIR_MONTH, "left_anti")
@@ -317,7 +333,7 @@ class EdgeMonthStore:
                 if not is_committed(self.spark, f"{copy}/{part}"):
                     write_table(I.without_customers(self.spark.read.parquet(f"{journal}/{part}"), listed), f"{copy}/{part}")
                 write_table(self.spark.read.parquet(f"{copy}/{part}"), f"{journal}/{part}")
-        for part in ("clean", "edges"):
+        for part in ("clean", "edges", "replaced"):
             self._empty(f"{journal}/{part}")
         for left in subfolders(self.spark, journal):
             if left.startswith("of-"):

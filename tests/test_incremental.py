@@ -66,6 +66,18 @@ def test_versions_apply_in_load_order_whatever_the_arrival(spark, scratch_dir):
     assert edges == {(1, 2, 202302)}
 
 
+def test_only_stored_months_are_journalled(spark, scratch_dir):
+    store = EdgeMonthStore(spark, f"{scratch_dir}/store", small_scorers(spark))
+    store.merge_batch(raw_payments(spark, [ORDERED[0], ORDERED[2]]), "first")
+    store.merge_batch(raw_payments(spark, [ORDERED[1]]), "second")
+    journals = {name.split("-")[0]: f"{store.root}/journal/{name}" for name in incremental.subfolders(spark, f"{store.root}/journal")}
+    for table in ("clean", "edges"):
+        assert not incremental.is_committed(spark, f"{journals['first']}/{table}")
+        months = spark.read.parquet(f"{journals['second']}/{table}").select("year_month").distinct().collect()
+        assert [r["year_month"] for r in months] == [202301]
+    assert sorted((r["txn_id"], r["year_month"]) for r in store.clean().collect()) == [(1, 202302), (2, 202301)]
+
+
 def test_correction_moves_payment_between_months(spark, scratch_dir):
     sc = small_scorers(spark)
     store = EdgeMonthStore(spark, f"{scratch_dir}/store", sc)
