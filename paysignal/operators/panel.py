@@ -121,6 +121,7 @@ def feature_matrix(
     lag: int,
     score_months: list[int] | None = None,
     compat_reciprocal: bool = False,
+    wanted: DataFrame | None = None,
 ) -> DataFrame:
     """Wide feature matrix keyed by (sender_id, receiver_id, year_month = score month).
 
@@ -128,7 +129,8 @@ def feature_matrix(
     edge rows are first restricted to the months those matrices read. Absent
     reply or lag rows give 0. With ``compat_reciprocal`` the reply columns copy
     the pair's own carried features (the legacy feature layout some existing
-    models were trained on).
+    models were trained on). ``wanted`` limits the matrix to the
+    relationship-months it lists, and spares the others the shuffle.
     """
     src = scaled
     if score_months is not None:
@@ -175,6 +177,8 @@ def feature_matrix(
         aggs += [_pick(cond, c).alias(lag_prefix(i) + c) for c in CARRIED_FEATURES]
     # The pieces of a group come from different months, so they are put together only after the shuffle.
     keys = ["sender_id", "receiver_id", "score_month"]
+    if wanted is not None:
+        parts = parts.join(wanted.select("sender_id", "receiver_id", F.col("year_month").alias("score_month")), keys, "left_semi")
     grouped = parts.repartition(*keys).groupBy(*keys).agg(*aggs)
     feats = matrix_features(lag)
     return grouped.filter(F.col("_active").isNotNull()).select(

@@ -444,7 +444,7 @@ def _training_wide(spark, tables_dir, job) -> DataFrame:
     t = _tables(spark, tables_dir)
     pipe = RelationshipPipeline(spark, t.payments, _scorers(t), _store(spark, job, tables_dir))
     labels = L.resolve_labels(t.abuse_labels).select(*PAIR_MONTH, "label")
-    matrix = pipe.all_month_matrix(LONG_LAG)
+    matrix = pipe.all_month_matrix(LONG_LAG, wanted=labels)
     return matrix.join(labels, PAIR_MONTH, "inner")
 
 

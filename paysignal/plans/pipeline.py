@@ -179,11 +179,11 @@ class RelationshipPipeline:
         }
         return sorted(m for m in months if all(py_add_months(m, -i) in months for i in range(lag + 1)))
 
-    def all_month_matrix(self, lag: int, months: list[int] | None = None) -> DataFrame:
-        """Matrices of many score months at once (each equal to a single-month run)."""
+    def all_month_matrix(self, lag: int, months: list[int] | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """Matrices of many score months at once (each equal to a single-month run), or only their ``wanted`` rows."""
         if months is None:
             months = self.valid_score_months(lag)
-        return P.feature_matrix(self.scaled(), lag, months)
+        return P.feature_matrix(self.scaled(), lag, months, wanted=wanted)
 
 
 def write_ranked_predictions(scores: DataFrame, path: str) -> None:

@@ -180,6 +180,15 @@ def test_all_month_matrix_equals_single_months(spark, raw, scratch_dir):
         assert one == many
 
 
+def test_wanted_rows_of_the_matrix(spark, raw, scratch_dir):
+    pipe = pipeline(spark, raw, scratch_dir)
+    every = pipe.all_month_matrix(0)
+    wanted = every.select(*PAIR_MONTH).orderBy(*PAIR_MONTH).limit(2).localCheckpoint()
+    absent = spark.createDataFrame([(-1, -2, 202301)], wanted.schema)
+    some = pipe.all_month_matrix(0, wanted=wanted.union(absent))
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, every.join(wanted, PAIR_MONTH, "left_semi").collect()))
+
+
 def test_scaling_with_saved_bounds_equals_scaling(spark, raw, scratch_dir):
     pipe = pipeline(spark, raw, scratch_dir)
     a = sorted(tuple(r) for r in pipe.scaled().collect())
