@@ -440,17 +440,15 @@ def label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.label_conflicts(_tables(spark, tables_dir).abuse_labels)
 
 
-def _training_wide(spark, tables_dir, job) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    pipe = RelationshipPipeline(spark, t.payments, _scorers(t), _store(spark, job, tables_dir))
-    labels = L.resolve_labels(t.abuse_labels).select(*PAIR_MONTH, "label")
+def _training_wide(pipe: RelationshipPipeline, tables_dir: str) -> DataFrame:
+    labels = L.resolve_labels(_tables(pipe.spark, tables_dir).abuse_labels).select(*PAIR_MONTH, "label")
     matrix = pipe.all_month_matrix(LONG_LAG, wanted=labels)
     return matrix.join(labels, PAIR_MONTH, "inner")
 
 
 def build_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current labels joined to the long matrix of their month, one row per feature."""
-    wide = _training_wide(spark, tables_dir, "build_training_set")
+    wide = _training_wide(_pipeline(spark, tables_dir, "build_training_set"), tables_dir)
     long_ = wide.unpivot(PAIR_MONTH + ["label"], matrix_features(LONG_LAG), "feature", "value")
     return long_.select(*PAIR_MONTH, "feature", "value", "label")
 
@@ -460,8 +458,13 @@ def train_abuse_classifier(spark: SparkSession, tables_dir: str, train_until: in
 
     The fitted model and its test metrics are saved under the job's folder.
     """
+    return _train_classifier(_pipeline(spark, tables_dir, "train_abuse_classifier"), tables_dir, train_until)
+
+
+def _train_classifier(pipe: RelationshipPipeline, tables_dir: str, train_until: int = TRAIN_UNTIL) -> DataFrame:
+    spark = pipe.spark
     store = _store(spark, "train_abuse_classifier", tables_dir)
-    wide = _training_wide(spark, tables_dir, "train_abuse_classifier")
+    wide = _training_wide(pipe, tables_dir)
     wide_path = f"{store}/training_rows"
     write_table(wide, wide_path)
     rows = spark.read.parquet(wide_path)
@@ -486,7 +489,7 @@ def adapt_supplied_model(spark: SparkSession, tables_dir: str, hold: float = 1.0
     """
     store = _store(spark, "adapt_supplied_model", tables_dir)
     supplied = M.LogisticModel.from_table(_tables(spark, tables_dir).model_coefs, "long")
-    cases = _training_wide(spark, tables_dir, "adapt_supplied_model").where("label IS NOT NULL")
+    cases = _training_wide(_pipeline(spark, tables_dir, "adapt_supplied_model"), tables_dir).where("label IS NOT NULL")
     supplied.require_features(cases.columns)
     cases = stored(cases, "cases")
     adapted = adapt_model(supplied, cases.where(F.col("year_month") <= train_until), hold)
@@ -505,15 +508,17 @@ def adapt_supplied_model(spark: SparkSession, tables_dir: str, hold: float = 1.0
 def score_with_trained_model(spark: SparkSession, tables_dir: str, score_ym: int | None = None) -> DataFrame:
     """Ranked probabilities of the score month from the classifier that training saved, also written as CSV.
 
-    Trains it first if there is none.
+    Trains it first if there is none, from the same stored payments and edge months.
     """
     from pyspark.ml import PipelineModel
 
     saved = f"{_store(spark, 'train_abuse_classifier', tables_dir)}/model"
+    pipe = _pipeline(spark, tables_dir, "score_with_trained_model")
     if not is_committed(spark, f"{saved}/metadata"):
-        train_abuse_classifier(spark, tables_dir)
+        _train_classifier(pipe, tables_dir)
     model = PipelineModel.load(saved)
-    pipe, ym, matrix = _matrix_job(spark, tables_dir, "score_with_trained_model", LONG_LAG, score_ym)
+    ym = score_ym or pipe.score_month()
+    matrix = pipe.matrix(ym, LONG_LAG)
     M.require_trained_features(model, matrix.columns)
     scored = M.predict_logistic(model, matrix, PAIR).withColumn("probability_non_abuse", 1 - F.col("probability_abuse"))
     ranked = stored(scored.select(*PAIR, "probability_non_abuse", "probability_abuse"), "trained-scores").orderBy(*M.ranked_order())

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from paysignal.operators import cases, drift, edges
 from paysignal.operators import model as M
 from paysignal.operators.panel import MissingMonthError
 from paysignal.operators.scorers import TermWeightScorer
-from paysignal.plans import jobs
+from paysignal.plans import jobs, pipeline
 from paysignal.plans.backtest import labels_known_at
 from paysignal.plans.periods import NOW, score_period, with_periods
 from paysignal.schema import ABUSE_LABELS, EDGE_FEATURES, matrix_features
@@ -169,3 +170,11 @@ def _saved(spark, small_dir):
     from pyspark.ml import PipelineModel
 
     return PipelineModel.load(f"{jobs._store(spark, 'train_abuse_classifier', small_dir)}/model")
+
+
+def test_training_and_scoring_store_the_payments_once(spark, small_dir, scratch_dir, monkeypatch):
+    tables = shutil.copytree(small_dir, f"{scratch_dir}/tables")
+    stored, ingest = [], pipeline.ingest_payments
+    monkeypatch.setattr(pipeline, "ingest_payments", lambda *args: stored.append(args) or ingest(*args))
+    assert jobs.score_with_trained_model(spark, tables).count() > 0
+    assert len(stored) == 1
