@@ -2,8 +2,8 @@
 
 Counts, sums and extremes are partial-aggregated before the shuffle. The full
 month aggregate brings the payments of a relationship-month together first and
-takes its exact medians, percentiles and busiest day from one list of their
-values, which costs a fraction of the time of one value-to-count map per feature.
+takes its extremes, exact medians and percentiles and busiest day from one list of
+their values, which costs a fraction of the time of separate aggregates.
 The list takes about a hundred bytes a payment of one relationship in one month;
 with ``approx_percentiles`` it holds only the day and the four text lengths.
 """
@@ -56,10 +56,6 @@ def _mean_aggs() -> list[Column]:
     return [F.avg(c).alias(f"{c}_mean") for c in MEAN_FLAGS]
 
 
-def _extreme_aggs() -> list[Column]:
-    return [f(c).alias(f"{c}_{name}") for c in SPREAD_FEATURES for name, f in (("min", F.min), ("max", F.max))]
-
-
 def _spread_aggs() -> list[Column]:
     """Minimum, maximum and median of each text length, in this order."""
     out = []
@@ -117,6 +113,12 @@ def interpolated_percentile(values: Column, p: float) -> Column:
     return (below + 1 - position) * F.get(ordered, below) + (position - below) * F.get(ordered, F.least(below + 1, last))
 
 
+def extremes(values: Column) -> tuple[Column, Column]:
+    """The least and the greatest value of an array that is not empty and has no nulls."""
+    ordered = F.sort_array(values)
+    return F.get(ordered, F.lit(0)), F.get(ordered, F.size(values) - 1)
+
+
 def most_repeats(ordered: Column) -> Column:
     """How often the most frequent value of a sorted array without nulls occurs."""
 
@@ -133,22 +135,24 @@ def edge_month_features(features: DataFrame, approx_percentiles: bool = False) -
     wanted = {f"{c}_median": (c, 0.5) for c in SPREAD_FEATURES}
     if not approx_percentiles:
         wanted |= {f"{c}_percentile": (c, PERCENTILE) for c in TOXICITY_CLASSES}
-    day = F.to_date("tx_date")
-    listed = F.struct(day.alias("day"), *[F.col(c).cast("double").alias(c) for c, _ in wanted.values()])
+    listed = F.struct(F.to_date("tx_date").alias("day"), *[F.col(c).cast("double").alias(c) for c, _ in wanted.values()])
     main = features.repartition(*PAIR_MONTH).groupBy(*PAIR_MONTH).agg(
-        F.count(F.lit(1)).alias("num_trans_sum"),
         _amount_mean(),
         *_mean_aggs(),
-        *_extreme_aggs(),
         *_emotion_aggs(),
         *(_percentile_aggs(approx=True) if approx_percentiles else []),
-        F.datediff(F.max(day), F.min(day)).alias("day_between_max_min"),
         F.collect_list(listed).alias("_values"),
     )
-    main = main.withColumns({name: interpolated_percentile(F.col(f"_values.{c}"), p) for name, (c, p) in wanted.items()})
+    columns = {name: interpolated_percentile(F.col(f"_values.{c}"), p) for name, (c, p) in wanted.items()}
+    for c in SPREAD_FEATURES:
+        least, greatest = extremes(F.col(f"_values.{c}"))
+        kind = features.schema[c].dataType
+        columns |= {f"{c}_min": least.cast(kind), f"{c}_max": greatest.cast(kind)}
     days = F.col("_values.day")
-    cadence = {"date": F.size(F.array_distinct(days)), "max_trans_in_day": most_repeats(F.sort_array(days))}
-    main = main.withColumns({name: count.cast("bigint") for name, count in cadence.items()})
+    first, last = extremes(days)
+    counts = {"num_trans_sum": F.size(days), "date": F.size(F.array_distinct(days)), "max_trans_in_day": most_repeats(F.sort_array(days))}
+    columns |= {name: count.cast("bigint") for name, count in counts.items()}
+    main = main.withColumns(columns | {"day_between_max_min": F.datediff(last, first)})
     return main.select(*PAIR_MONTH, *EDGE_FEATURES)
 
 

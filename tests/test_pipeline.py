@@ -125,6 +125,18 @@ def test_edge_months_count_days_without_a_second_pass(spark, raw):
     assert sorted(map(tuple, edges.select(*cadence.columns).collect())) == sorted(map(tuple, cadence.collect()))
 
 
+@pytest.mark.parametrize("approx", [False, True])
+def test_edge_months_take_extremes_from_the_listed_values(spark, raw, approx):
+    features = transaction_features(I.clean_payments(raw), scorers(spark)).localCheckpoint()
+    found = E.edge_month_features(features, approx)
+    names = [f"{c}_{name}" for c in SPREAD_FEATURES for name in ("min", "max")]
+    apart = E.edge_month_text_aggregates(features).select(*PAIR_MONTH, *names)
+    assert found.select(*PAIR_MONTH, *names).dtypes == apart.dtypes
+    assert sorted(found.select(*PAIR_MONTH, *names).collect()) == sorted(apart.collect())
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any(f"{f}({c}#" in plan for c in SPREAD_FEATURES for f in ("min", "max"))
+
+
 def test_matrix_january(spark, raw, scratch_dir):
     pipe = pipeline(spark, raw, scratch_dir)
     m = {(r["sender_id"], r["receiver_id"]): r for r in pipe.matrix(202301, 2).collect()}
